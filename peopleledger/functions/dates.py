@@ -23,7 +23,7 @@ def lit_date(value) -> Column:
 
 def iso_date_or_null(col: Column) -> Column:
     """Text exactly of the form yyyy-MM-dd that names a real date, else NULL."""
-    return F.when(col.rlike(_ISO_DATE), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(_ISO_DATE), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def days_between(end: Column, start: Column) -> Column:
