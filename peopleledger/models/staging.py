@@ -16,7 +16,7 @@ from ..operators.dedup import desc_last, latest_by_columns, latest_per_key
 # The employment statuses the HR model accepts.
 EMPLOYMENT_STATUSES = ["Active", "Inactive", "On Leave", "Terminated"]
 
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 EMPLOYEE_COLUMNS = [
     "employee_id", "first_name", "last_name", "email", "department", "job_title", "employment_type",
@@ -33,7 +33,7 @@ EMPLOYEE_EXTRAS = [
 def plain_decimal(col, decimal_type: str):
     """Trimmed text that is a plain decimal number (no separators), else NULL."""
     t = trim_spaces(col)
-    return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast(decimal_type))
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(decimal_type))
 
 
 def clean_employee_rows(raw: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> int:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
+                dynamic_partitions: bool = False) -> int:
     """Write ``df`` as Parquet and return the number of rows written.
 
     The count comes from an ``observe`` metric on the write itself, so the
-    data is not scanned twice.
+    data is not scanned twice. With ``dynamic_partitions`` an overwrite
+    replaces only the partitions present in ``df``.
     """
     from pyspark.sql import Observation
 
@@ -20,6 +22,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if dynamic_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return int(obs.get.get("rows", 0))
 
