@@ -263,7 +263,7 @@ def clustered_fact_write(spark: SparkSession, root: str, as_of=REPORT_DATE) -> D
     return read_back(spark, run).select(*cols)
 
 
-def approx_distinct_applicants(spark: SparkSession, root: str, relative_error: float = 0.01) -> DataFrame:
+def approx_distinct_applicants(spark: SparkSession, root: str, relative_error: float = 0.004) -> DataFrame:
     """Approximate distinct persons per source and month with mergeable HyperLogLog++ sketches."""
     c = F.col
     raw = Warehouse(spark, root).raw("raw_candidates")

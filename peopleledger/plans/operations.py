@@ -12,7 +12,7 @@ from ..reports import operations as ro
 
 def utilization_summary(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return ro.utilization_summary(w.fact_consultant_utilization, w.stg_employees)
+    return ro.utilization_summary(ro.weekly_hours(w.stg_timesheets), w.stg_employees)
 
 
 def capacity_utilization(spark: SparkSession, root: str) -> DataFrame:

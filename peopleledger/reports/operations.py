@@ -27,15 +27,30 @@ def with_department(df: DataFrame, stg_employees: DataFrame) -> DataFrame:
     return df.withColumn("_emp", F.upper(trim_spaces(F.col("employee_id")))).join(emp, "_emp", "left").drop("_emp")
 
 
-def utilization_summary(fact_util: DataFrame, stg_employees: DataFrame, target: float = UTILIZATION_TARGET) -> DataFrame:
+def utilization_summary(hours: DataFrame, stg_employees: DataFrame, target: float = UTILIZATION_TARGET) -> DataFrame:
+    """Billable over total hours per department, and whether it meets ``target`` percent.
+
+    ``hours`` has employee_id, billable_hours and total_hours: the daily
+    utilization fact, or the staged weekly sheets via ``weekly_hours`` —
+    the daily spread preserves each week's totals, so per-department sums
+    are the same and the five-fold daily expansion can be skipped.
+    """
     c = F.col
-    per_emp = fact_util.groupBy("employee_id").agg(F.sum("billable_hours").alias("_b"), F.sum("total_hours").alias("_t"))
+    per_emp = hours.groupBy("employee_id").agg(F.sum("billable_hours").alias("_b"), F.sum("total_hours").alias("_t"))
     agg = with_department(per_emp, stg_employees).groupBy("department").agg(
         F.sum("_b").cast(MONEY).alias("billable_hours"), F.sum("_t").cast(MONEY).alias("total_hours"))
     u = pct(c("billable_hours"), c("total_hours"), 2, "decimal(7,2)")
     return agg.withColumn("utilization_pct", u).withColumn("meets_target", F.coalesce(c("utilization_pct") >= target, F.lit(False)))
 
 
+def weekly_hours(stg_timesheets: DataFrame) -> DataFrame:
+    """Per staged sheet: billable and billable + non-billable hours, NULLs as 0."""
+    c = F.col
+    b = F.coalesce(c("billable_hours"), F.lit(0))
+    return stg_timesheets.select("employee_id", b.alias("billable_hours"),
+                                 (b + F.coalesce(c("non_billable_hours"), F.lit(0))).alias("total_hours"))
+
+
 def capacity_utilization(stg_timesheets: DataFrame, stg_employees: DataFrame, weekly_hours: int = WEEKLY_CAPACITY_HOURS) -> DataFrame:
     """Hours worked over consultant-weeks x weekly capacity, per department.
 

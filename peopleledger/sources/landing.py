@@ -31,13 +31,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
+# Microsecond timestamps both ways (the JSON default keeps milliseconds only).
+JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "dateFormat": "yyyy-MM-dd",
+}
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per row (arrays kept as JSON arrays)."""
-    df.write.mode("overwrite").json(path)
+    df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
-    return spark.read.schema(schema).option("multiLine", str(multi_line).lower()).option("mode", "FAILFAST").json(path)
+    return (spark.read.schema(schema).options(**JSON_OPTIONS).option("multiLine", str(multi_line).lower())
+            .option("mode", "FAILFAST").json(path))
 
 
 def write_json_array_documents(df: DataFrame, group_col: str, path: str, max_rows_per_doc: int = 5000) -> None:
@@ -55,7 +64,7 @@ def write_json_array_documents(df: DataFrame, group_col: str, path: str, max_row
     rows = with_n.withColumn("_batch", batch).drop("_n")
     data_cols = [x for x in df.columns]
     docs = rows.groupBy(c(group_col).alias("_group"), "_batch").agg(
-        F.collect_list(F.to_json(F.struct(*[c(x) for x in data_cols]))).alias("_items"))
+        F.collect_list(F.to_json(F.struct(*[c(x) for x in data_cols]), JSON_OPTIONS)).alias("_items"))
     text = docs.select("_group", "_batch", F.concat(F.lit("[\n"), F.array_join("_items", ",\n"), F.lit("\n]")).alias("value"))
     text.write.mode("overwrite").partitionBy("_group", "_batch").text(path)
 
@@ -63,6 +72,6 @@ def write_json_array_documents(df: DataFrame, group_col: str, path: str, max_row
 def read_json_array_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read multi-line JSON array documents; each array element is a row."""
     return (
-        spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST")
+        spark.read.schema(schema).options(**JSON_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
         .option("recursiveFileLookup", "true").json(path)
     )
