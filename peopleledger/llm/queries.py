@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peopleledger.llm import language_id, piece_codec, private_data, token_store, vector_search
+from peopleledger.llm import language_id, main_text, piece_codec, private_data, token_store, vector_search
 from peopleledger.workspace import new_run_dir
 
 
@@ -64,3 +64,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = language_id.fit_languages(documents.where(~held_out))
     return language_id.label_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, root, "pages")
+    keyed = pages.select(F.struct("page_id", "url").alias("page"), "html")
+    texts = main_text.extract_main_text(keyed, main_text.fit_main_text(pages), id_col="page")
+    return texts.select("page.page_id", "page.url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
