@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peopleledger.llm import language_id, main_text, piece_codec, private_data, token_store, vector_search
+from peopleledger.llm import language_id, main_text, neighbours, order_minhash, piece_codec, private_data, token_store, vector_search
 from peopleledger.workspace import new_run_dir
 
 
@@ -72,3 +72,20 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     keyed = pages.select(F.struct("page_id", "url").alias("page"), "html")
     texts = main_text.extract_main_text(keyed, main_text.fit_main_text(pages), id_col="page")
     return texts.select("page.page_id", "page.url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of its text with the last third replaced by the start of the next one's."""
+    documents = _table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = neighbours.with_next(documents, "doc_id", ["text", "print"], lambda df: order_minhash.with_order_minhash(df, "text", "print"))
+    size = F.char_length("text")
+    replaced = F.floor(size / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - replaced), F.substring("next_text", F.lit(1), replaced))
+    rows = rows.select("doc_id", "print", "next_print", size.cast("bigint").alias("n_chars"), F.coalesce(edited, "text").alias("edited"))
+    rows = order_minhash.with_order_minhash(rows, "edited", "edited_print")
+    return rows.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        order_minhash.as_text(F.col("print")).alias("fingerprint"), order_minhash.as_text(F.col("edited_print")).alias("edited_fingerprint"),
+        order_minhash.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        order_minhash.likeness(F.col("print"), F.col("next_print")).alias("near_next"),
+    )
