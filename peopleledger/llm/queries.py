@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peopleledger.llm import language_id, main_text, neighbours, order_minhash, piece_codec, private_data, token_store, vector_search
+from peopleledger.llm import language_id, main_text, near_duplicates, neighbours, order_minhash, piece_codec, private_data, token_store, vector_search
 from peopleledger.workspace import new_run_dir
 
 
@@ -89,3 +89,8 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         order_minhash.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         order_minhash.likeness(F.col("print"), F.col("next_print")).alias("near_next"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.group_near_duplicates(_table(spark, root, "documents"))
