@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peopleledger.llm import language_id, main_text, near_duplicates, neighbours, order_minhash, piece_codec, private_data, token_store, vector_search
+from peopleledger.llm import language_id, main_text, near_duplicates, neighbours, order_minhash, piece_codec, private_data, repeated_passages, token_store, vector_search
 from peopleledger.workspace import new_run_dir
 
 
@@ -94,3 +94,10 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.group_near_duplicates(_table(spark, root, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document when passages of 200 bytes that occur again are removed."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, root, "documents"))
+    size = F.octet_length("kept") + F.col("n_removed")
+    return cut.select("doc_id", size.cast("bigint").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
