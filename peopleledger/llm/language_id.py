@@ -168,6 +168,18 @@ def label_languages(df: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     return rows.mapInArrow(label, f"`{id_col}` {df.schema[id_col].dataType.simpleString()}, lang_pred string, score double, language_spans {spans}")
 
 
+def keep_known_languages(df: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows whose text has words to tell a language by; columns stay as they are."""
+
+    def keep(batches):
+        for batch in batches:
+            for block in text_blocks(batch, text_col):
+                words = Words.of([t or "" for t in block.column(text_col).to_pylist()])
+                yield block.filter(pa.array([lang != UNKNOWN for lang, _, _ in _labels(words, model, SWITCH_PENALTY)], pa.bool_()))
+
+    return df.mapInArrow(keep, df.schema)
+
+
 def _labels(words: Words, model: LanguageModel, penalty: float) -> list[tuple[str, float, list[dict]]]:
     path = best_path(model.word_scores(words), words.per_text, penalty) if model.languages else np.zeros(len(words.starts), np.int64)
     owner = np.repeat(np.arange(len(words.per_text)), words.per_text)

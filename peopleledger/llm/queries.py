@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peopleledger.llm import language_id, main_text, near_duplicates, neighbours, order_minhash, piece_codec, private_data, repeated_passages, token_store, vector_search
+from peopleledger.llm import language_id, length_buckets, main_text, near_duplicates, neighbours, order_minhash, piece_codec, private_data, repeated_passages, token_store, vector_search
 from peopleledger.workspace import new_run_dir
 
 
@@ -101,3 +101,10 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     cut = repeated_passages.remove_repeated_passages(_table(spark, root, "documents"))
     size = F.octet_length("kept") + F.col("n_removed")
     return cut.select("doc_id", size.cast("bigint").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def padded_batches(spark: SparkSession, root: str) -> DataFrame:
+    """A training batch for every document, with documents of like length together."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    counted = token_store.with_token_counts(documents, _tokenizer("word_bpe_49k.json")).drop("text")
+    return length_buckets.pack_batches(counted, "n_tokens", "doc_id")

@@ -16,6 +16,7 @@ again, down to single strings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache, reduce
 
 import numpy as np
@@ -171,15 +172,19 @@ def _remove(batches):
             kept.append(b"".join([*parts, data[at:]]))
             removed.append(gone)
             spans.append(count)
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], names=["id", "kept", "n_removed", "n_spans"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), batch.column("carried"),
+             pa.array([k.decode(errors="ignore") for k in kept], pa.string())],
+            names=["id", "kept", "n_removed", "n_spans", "carried", "kept_text"],
+        )
 
 
-def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Remove every byte covered by a string of 200 bytes that also starts elsewhere, in the same text or another.
 
     Returns `id_col`, `kept` (the remaining UTF-8 bytes, which a cut may leave
-    with part of a character), `n_removed` (bytes) and `n_spans` (maximal
-    removed runs). A null text counts as empty. Repeated rows are copies of each
+    with part of a character), `kept_text` (without such parts), `n_removed` (bytes) and `n_spans` (maximal
+    removed runs), then the columns named in `carry`. A null text counts as empty. Repeated rows are copies of each
     other, so their long texts go from all of them.
     """
     path = new_run_dir(df.sparkSession, "repeated_passages")
@@ -188,8 +193,9 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
         write_table(rows, f"{path}/{name}")
         return df.sparkSession.read.parquet(f"{path}/{name}")
 
-    texts = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    texts = texts.select("id", F.hash("text").alias("mark"), "text").fillna({"id": _NO_ID})
+    carried = F.struct(F.lit(0).alias("__none"), *carry).alias("carried")
+    texts = df.select(F.col(id_col).cast("bigint").alias("id"), F.hash(text_col).alias("mark"), F.col(text_col).alias("text"), carried)
+    texts = texts.fillna({"id": _NO_ID})
     again, mixed = _settle(saved(texts.select(*_KEY, "text").mapInArrow(_first_runs, _RUN), "runs"))
     found = [saved(again, "again")]
     wanted = mixed.groupBy(_KEY).agg(F.collect_list(F.struct("at", "n", "anchor")).alias("runs"))
@@ -201,6 +207,8 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
         found.append(again)
         parts = mixed.join(open_runs.select(*_KEY, "run", "bytes"), [*_KEY, "run"])
     spans = reduce(DataFrame.union, found).groupBy(_KEY).agg(F.collect_list(F.struct("at", "n")).alias("runs"))
-    rows = texts.join(spans, _KEY, "left").select("id", "text", "runs")
-    cut = rows.mapInArrow(_remove, "id bigint, kept binary, n_removed bigint, n_spans bigint")
-    return cut.withColumn("id", F.nullif("id", F.lit(_NO_ID))).withColumnRenamed("id", id_col)
+    rows = texts.join(spans, _KEY, "left").select("id", "text", "runs", "carried")
+    kind = rows.schema["carried"].dataType.simpleString()
+    cut = rows.mapInArrow(_remove, f"id bigint, kept binary, n_removed bigint, n_spans bigint, carried {kind}, kept_text string")
+    given = F.nullif("id", F.lit(_NO_ID)).alias(id_col)
+    return cut.select(given, "kept", "kept_text", "n_removed", "n_spans", *(F.col("carried")[c].alias(c) for c in carry))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from peopleledger.llm.arrow_text import text_blocks
 from peopleledger.llm.perfect_hash import PerfectHash
@@ -59,6 +60,24 @@ def _tokenizer(file: str) -> tuple[WordCache, int]:
     return WordCache(encode_words), width
 
 
+def _words(texts: list[str | None]) -> Iterator[list[str]]:
+    return ((text or "").replace("\n", " ").split(" ") for text in texts)
+
+
+def with_token_counts(df: DataFrame, tokenizer_file: str, text_col: str = "text", out_col: str = "n_tokens") -> DataFrame:
+    """Add the number of ids of each whole text, 0 for a null one; a column named `out_col` is replaced."""
+    df = df.drop(out_col)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache, width = _tokenizer(tokenizer_file)
+        for batch in batches:
+            for block in text_blocks(batch, text_col):
+                ids = cache.encode(_words(block.column(text_col).to_pylist()))
+                yield block.append_column(out_col, pa.array([len(x) // width for x in ids], pa.int64()))
+
+    return df.mapInArrow(count, StructType([*df.schema.fields, StructField(out_col, LongType())]))
+
+
 def _mark(keys: np.ndarray) -> np.ndarray:
     return (mix(keys.astype(np.uint64)) >> np.uint64(32)).astype("<u4")
 
@@ -99,8 +118,7 @@ def write_token_store(df: DataFrame, path: str, tokenizer_file: str, end_id: int
 
         for batch in batches:
             for block in text_blocks(batch):
-                words = ((t or "").replace("\n", " ").split(" ") for t in block.column("text").to_pylist())
-                for key, ids in zip(block.column("key").to_pylist(), cache.encode(words)):
+                for key, ids in zip(block.column("key").to_pylist(), cache.encode(_words(block.column("text").to_pylist()))):
                     if rows and size + len(ids) + width > SHARD_TOKENS * width:
                         yield shard()
                         number, rows, size = number + 1, [], 0
