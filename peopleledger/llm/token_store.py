@@ -9,16 +9,21 @@ of the keys, so a reader of few keys only fetches the shards that span them.
 
 from __future__ import annotations
 
+import json
+import os
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from peopleledger.llm.arrow_text import text_blocks
 from peopleledger.llm.perfect_hash import PerfectHash
@@ -27,6 +32,8 @@ from peopleledger.llm.word_cache import WordCache
 from peopleledger.sources.storage import write_table
 
 SHARD_TOKENS = 1 << 20
+_LATIN_END = "\u0250"
+_CODES = {2: "H", 4: "I"}  # array types by width
 
 SHARD_SCHEMA = pa.schema({
     "part": pa.int32(), "shard": pa.int32(),  # shards in order of the keys
@@ -44,19 +51,29 @@ SHARD_COLUMNS = (
 
 @lru_cache(maxsize=2)
 def _tokenizer(file: str) -> tuple[WordCache, int]:
-    """A word cache over a tokenizer whose words never span white space, and the bytes an id needs."""
-    from tokenizers import Tokenizer
+    """A word cache over a tokenizer, and the bytes an id needs.
 
+    The tokenizer must drop white space, lower-case its text and split it by a
+    pattern. Words of Latin letters are split here by that pattern, so that a
+    word is not encoded again for each mark around it; others go whole.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
     tokenizer = Tokenizer.from_file(file)
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    pattern = regex.compile(json.loads(tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
-    def encode_words(words: list[str]) -> list[bytes]:
+    def encode_parts(parts: list[str]) -> list[bytes]:
         found = []
-        for at in range(0, len(words), 4096):
-            encoded = tokenizer.encode_batch_fast(words[at : at + 4096], add_special_tokens=False)
-            found += [np.array(e.ids, f"<u{width}").tobytes() for e in encoded]
+        for at in range(0, len(parts), 4096):
+            encoded = tokenizer.encode_batch_fast(parts[at : at + 4096], add_special_tokens=False)
+            found += [array(_CODES[width], e.ids).tobytes() for e in encoded]
         return found
 
+    parts = WordCache(encode_parts)
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        return parts.encode(pattern.findall(word.lower()) if max(word, default="") < _LATIN_END else [word] for word in words)
+
     return WordCache(encode_words), width
 
 
