@@ -146,9 +146,13 @@ def _texts_of_runs(batches):
             yield pa.RecordBatch.from_arrays([*keys, runs[0], runs[0], runs[1], runs[2], cuts], names=[*_KEY, "run", "at", "n", "anchor", "bytes"])
 
 
-def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _shared(runs: DataFrame) -> DataFrame:
+    """The runs whose bucket holds others too."""
+    return runs.join(runs.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1").select("bucket"), "bucket")
+
+
+def _settle(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs that occur again as a whole, and one of each kind from the buckets with several kinds."""
-    shared = runs.join(runs.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1").select("bucket"), "bucket")
     kinds = shared.groupBy("bucket", "whole").agg(F.count("*").alias("copies"), F.min(F.struct(*_KEY, "run", "at", "n", "anchor")).alias("one"))
     mixed = kinds.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
     again = shared.join(kinds.where("copies > 1").select("bucket", "whole"), ["bucket", "whole"]).select(*_KEY, "at", "n")
@@ -196,14 +200,14 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
     carried = F.struct(F.lit(0).alias("__none"), *carry).alias("carried")
     texts = df.select(F.col(id_col).cast("bigint").alias("id"), F.hash(text_col).alias("mark"), F.col(text_col).alias("text"), carried)
     texts = texts.fillna({"id": _NO_ID})
-    again, mixed = _settle(saved(texts.select(*_KEY, "text").mapInArrow(_first_runs, _RUN), "runs"))
-    found = [saved(again, "again")]
+    again, mixed = _settle(saved(_shared(saved(texts.select(*_KEY, "text").mapInArrow(_first_runs, _RUN), "runs")), "shared"))
+    found = [again]
     wanted = mixed.groupBy(_KEY).agg(F.collect_list(F.struct("at", "n", "anchor")).alias("runs"))
     run_texts = f"{_RUN.split(', bucket')[0]}, bytes binary"
-    open_runs = saved(texts.dropDuplicates(_KEY).join(wanted, _KEY).select(*_KEY, "text", "runs").mapInArrow(_texts_of_runs, run_texts), "open")
+    open_runs = saved(texts.join(wanted, _KEY).select(*_KEY, "text", "runs").mapInArrow(_texts_of_runs, run_texts).dropDuplicates([*_KEY, "run"]), "open")
     parts = open_runs
     for step in STEPS:
-        again, mixed = _settle(saved(parts.mapInArrow(_cut(step), _RUN), f"parts_{step}"))
+        again, mixed = _settle(saved(_shared(saved(parts.mapInArrow(_cut(step), _RUN), f"parts_{step}")), f"shared_{step}"))
         found.append(again)
         parts = mixed.join(open_runs.select(*_KEY, "run", "bytes"), [*_KEY, "run"])
     spans = reduce(DataFrame.union, found).groupBy(_KEY).agg(F.collect_list(F.struct("at", "n")).alias("runs"))

@@ -26,7 +26,7 @@ class WordCache:
             self._ids = {}
             new = set().union(*texts)
         if new:
-            words = sorted(new)
+            words = list(new)
             self._ids.update(zip(words, self._encode_words(words)))
         ids = self._ids
         return [b"".join(map(ids.__getitem__, words)) for words in texts]
