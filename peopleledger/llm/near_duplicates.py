@@ -156,9 +156,12 @@ def _across(members: DataFrame) -> DataFrame:
             if (roots == roots[0]).all():
                 continue
             signatures = _signatures(group["signature"])
+            before = group["number"][0].as_py() * BAND_HASHES  # a pair counts in the first band it shares
             for i in range(len(ids) - 1):
                 others = i + 1 + np.flatnonzero(roots[i + 1 :] != roots[i])
                 live = others[_likely(np.broadcast_to(signatures[i], (len(others), HASHES)), signatures[others])]
+                earlier = (signatures[live, :before] == signatures[i, :before]).reshape(len(live), -1, BAND_HASHES).all(2).any(1)
+                live = live[~earlier]
                 if len(live):
                     yield pa.RecordBatch.from_arrays([np.minimum(ids[live], ids[i]), np.maximum(ids[live], ids[i])], names=["a", "b"])
 
@@ -166,7 +169,7 @@ def _across(members: DataFrame) -> DataFrame:
     mixed = members.join(counts.where("low <> high"), "band").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     blocks = mixed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
     block = F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))
-    blocks = blocks.select(block.alias("block"), "id", "root", "signature").repartition("block").sortWithinPartitions("block")
+    blocks = blocks.select(block.alias("block"), "number", "id", "root", "signature").repartition("block").sortWithinPartitions("block")
     return blocks.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
@@ -193,8 +196,8 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     signatures = saved(worded.join(classes, ["set_a", "set_b", "id"]).select("id", "signature").dropDuplicates(["id"]), "signatures")
 
     width = 2 * BAND_HASHES
-    band = F.explode(F.array(*(F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS))))
-    bands = signatures.select("id", band.alias("band"))
+    band = F.posexplode(F.array(*(F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS))))
+    bands = signatures.select("id", band.alias("number", "band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = saved(bands.join(shared, "band"), "members")
     sets = saved(_full_sets(df, id_col, text_col, members.select("id").distinct()).dropDuplicates(["id"]), "sets")
@@ -210,6 +213,8 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     roots = connected_components(saved(links, "links"), f"{path}/second")
 
     grouped = classes.join(roots.withColumnRenamed("node", "id"), "id", "left").select("set_a", "set_b", F.coalesce("root", "id").alias("component_id"))
+    # Written first, so that the join can split the rows of one large class.
+    grouped = saved(grouped, "grouped")
     rows = sketches.drop("signature").join(grouped, ["set_a", "set_b"], "left")
     component = F.when(F.col("id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")))
     rows = rows.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))
