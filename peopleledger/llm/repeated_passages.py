@@ -16,8 +16,8 @@ again, down to single strings.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cache, reduce
+from collections.abc import Callable, Sequence
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -146,17 +146,20 @@ def _texts_of_runs(batches):
             yield pa.RecordBatch.from_arrays([*keys, runs[0], runs[0], runs[1], runs[2], cuts], names=[*_KEY, "run", "at", "n", "anchor", "bytes"])
 
 
-def _shared(runs: DataFrame) -> DataFrame:
-    """The runs whose bucket holds others too."""
-    return runs.join(runs.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1").select("bucket"), "bucket")
+def _settle(runs: DataFrame, saved: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Runs that occur again as a whole, and one of each kind from the buckets with several kinds.
 
-
-def _settle(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Runs that occur again as a whole, and one of each kind from the buckets with several kinds."""
-    kinds = shared.groupBy("bucket", "whole").agg(F.count("*").alias("copies"), F.min(F.struct(*_KEY, "run", "at", "n", "anchor")).alias("one"))
+    Counts are written before they are joined, so that a join can split the runs
+    of a very common passage over many tasks.
+    """
+    runs = saved(runs, "runs")
+    buckets = saved(runs.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1").select("bucket"), "buckets")
+    shared = saved(runs.join(buckets, "bucket"), "shared")
+    one = F.min(F.struct(*_KEY, "run", "at", "n", "anchor")).alias("one")
+    kinds = saved(shared.groupBy("bucket", "whole").agg(F.count("*").alias("copies"), one), "kinds")
     mixed = kinds.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
     again = shared.join(kinds.where("copies > 1").select("bucket", "whole"), ["bucket", "whole"]).select(*_KEY, "at", "n")
-    return again, kinds.join(mixed, "bucket").select("one.*")
+    return saved(again, "again"), kinds.join(mixed, "bucket").select("one.*")
 
 
 def _remove(batches):
@@ -193,21 +196,22 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
     """
     path = new_run_dir(df.sparkSession, "repeated_passages")
 
-    def saved(rows: DataFrame, name: str) -> DataFrame:
-        write_table(rows, f"{path}/{name}")
-        return df.sparkSession.read.parquet(f"{path}/{name}")
+    def saved(level: str, rows: DataFrame, name: str) -> DataFrame:
+        write_table(rows, f"{path}/{level}/{name}")
+        return df.sparkSession.read.parquet(f"{path}/{level}/{name}")
 
     carried = F.struct(F.lit(0).alias("__none"), *carry).alias("carried")
     texts = df.select(F.col(id_col).cast("bigint").alias("id"), F.hash(text_col).alias("mark"), F.col(text_col).alias("text"), carried)
     texts = texts.fillna({"id": _NO_ID})
-    again, mixed = _settle(saved(_shared(saved(texts.select(*_KEY, "text").mapInArrow(_first_runs, _RUN), "runs")), "shared"))
+    again, mixed = _settle(texts.select(*_KEY, "text").mapInArrow(_first_runs, _RUN), partial(saved, "texts"))
     found = [again]
     wanted = mixed.groupBy(_KEY).agg(F.collect_list(F.struct("at", "n", "anchor")).alias("runs"))
     run_texts = f"{_RUN.split(', bucket')[0]}, bytes binary"
-    open_runs = saved(texts.join(wanted, _KEY).select(*_KEY, "text", "runs").mapInArrow(_texts_of_runs, run_texts).dropDuplicates([*_KEY, "run"]), "open")
+    open_runs = texts.join(wanted, _KEY).select(*_KEY, "text", "runs").mapInArrow(_texts_of_runs, run_texts)
+    open_runs = saved("texts", open_runs.dropDuplicates([*_KEY, "run"]), "open")
     parts = open_runs
     for step in STEPS:
-        again, mixed = _settle(saved(_shared(saved(parts.mapInArrow(_cut(step), _RUN), f"parts_{step}")), f"shared_{step}"))
+        again, mixed = _settle(parts.mapInArrow(_cut(step), _RUN), partial(saved, f"parts_{step}"))
         found.append(again)
         parts = mixed.join(open_runs.select(*_KEY, "run", "bytes"), [*_KEY, "run"])
     spans = reduce(DataFrame.union, found).groupBy(_KEY).agg(F.collect_list(F.struct("at", "n")).alias("runs"))
