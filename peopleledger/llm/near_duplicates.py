@@ -160,7 +160,7 @@ def _across(members: DataFrame) -> DataFrame:
             for i in range(len(ids) - 1):
                 others = i + 1 + np.flatnonzero(roots[i + 1 :] != roots[i])
                 live = others[_likely(np.broadcast_to(signatures[i], (len(others), HASHES)), signatures[others])]
-                earlier = (signatures[live, :before] == signatures[i, :before]).reshape(len(live), -1, BAND_HASHES).all(2).any(1)
+                earlier = (signatures[live, :before] == signatures[i, :before]).reshape(len(live), before // BAND_HASHES, BAND_HASHES).all(2).any(1)
                 live = live[~earlier]
                 if len(live):
                     yield pa.RecordBatch.from_arrays([np.minimum(ids[live], ids[i]), np.maximum(ids[live], ids[i])], names=["a", "b"])
