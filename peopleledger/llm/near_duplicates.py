@@ -152,13 +152,14 @@ def _across(members: DataFrame) -> DataFrame:
 
     def compare(batches):
         for group in _groups(batches, "block"):
-            roots, ids = group["root"].to_numpy(), group["id"].to_numpy()
+            roots, ids, sizes = (group[c].to_numpy() for c in ("root", "id", "n_shingles"))
             if (roots == roots[0]).all():
                 continue
             signatures = _signatures(group["signature"])
             before = group["number"][0].as_py() * BAND_HASHES  # a pair counts in the first band it shares
             for i in range(len(ids) - 1):
-                others = i + 1 + np.flatnonzero(roots[i + 1 :] != roots[i])
+                near = 100 * np.minimum(sizes[i + 1 :], sizes[i]) >= LIMIT_PERCENT * np.maximum(sizes[i + 1 :], sizes[i])
+                others = i + 1 + np.flatnonzero(near & (roots[i + 1 :] != roots[i]))  # sets of unlike size share too little
                 live = others[_likely(np.broadcast_to(signatures[i], (len(others), HASHES)), signatures[others])]
                 earlier = (signatures[live, :before] == signatures[i, :before]).reshape(len(live), before // BAND_HASHES, BAND_HASHES).all(2).any(1)
                 live = live[~earlier]
@@ -169,7 +170,7 @@ def _across(members: DataFrame) -> DataFrame:
     mixed = members.join(counts.where("low <> high"), "band").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     blocks = mixed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
     block = F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))
-    blocks = blocks.select(block.alias("block"), "number", "id", "root", "signature").repartition("block").sortWithinPartitions("block")
+    blocks = blocks.select(block.alias("block"), "number", "id", "root", "n_shingles", "signature").repartition("block").sortWithinPartitions("block")
     return blocks.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
@@ -193,7 +194,7 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     sketches = saved(_sketches(df, id_col, text_col), "sketches")
     worded = sketches.where("n_shingles > 0 and id is not null")
     classes = worded.groupBy("set_a", "set_b").agg(F.min("id").alias("id"))
-    signatures = saved(worded.join(classes, ["set_a", "set_b", "id"]).select("id", "signature").dropDuplicates(["id"]), "signatures")
+    signatures = saved(worded.join(classes, ["set_a", "set_b", "id"]).select("id", "n_shingles", "signature").dropDuplicates(["id"]), "signatures")
 
     width = 2 * BAND_HASHES
     band = F.posexplode(F.array(*(F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS))))
