@@ -187,7 +187,7 @@ def _labels(words: Words, model: LanguageModel, penalty: float) -> list[tuple[st
     np.add.at(letters, (owner, path), words.lengths)
     main, total = letters.argmax(1), letters.sum(1)
     turns = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (path[1:] != path[:-1])))) if len(owner) else owner
-    lasts = np.append(turns[1:], len(owner)) - 1
+    lasts = np.append(turns[1:], len(owner))[: len(turns)] - 1
     spans: list[list[dict]] = [[] for _ in words.per_text]
     if model.languages:
         offset = words.text_starts[owner[turns]]

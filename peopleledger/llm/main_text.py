@@ -89,8 +89,8 @@ def _disguised(html: str, other: str, pick: random.Random) -> tuple[str, str]:
     has the same elements in the same order.
     """
     frames, contents = sorted(FRAME_NAMES), sorted(CONTENT_NAMES)
-    paragraphs = re.findall(r"<p>[^<]*</p>", other)[: pick.randint(1, 6)]
-    extra = "".join(paragraphs) or "<p>.</p>"
+    paragraphs = re.findall(r"<p>[^<]*", other)[: pick.randint(1, 6)]
+    extra = "".join(f"{p}</p>" for p in paragraphs) or "<p>.</p>"
     insert = f'<aside class="{pick.choice(frames)}">{extra}</aside>'
     inside = pick.random() < 0.3
     marked = html.replace("</article>", f"{insert}</article>" if inside else f"</article>{insert}", 1)
