@@ -22,6 +22,7 @@ UNKNOWN = "und"
 FIT_ROWS = 20_000  # labelled rows the model is fitted on, at most about so many
 SWITCH_PENALTY = 12.0
 SLOTS = 1 << 16  # hashed trigrams
+BLOCK_BYTES = 3 << 19  # text labelled at once; each byte takes some 60 bytes of memory
 
 # First code points of the main ranges of each script's letters, and the ends.
 SCRIPTS = {
@@ -122,7 +123,7 @@ def fit_languages(df: DataFrame, text_col: str = "text", label_col: str = "lang"
 
     def count(batches):
         for batch in batches:
-            for block in text_blocks(batch):
+            for block in text_blocks(batch, limit=BLOCK_BYTES):
                 labels = np.array(block.column("label").to_pylist())
                 words = Words.of(block.column("text").to_pylist())
                 owner = np.repeat(np.repeat(labels, words.per_text), words.lengths)
@@ -155,7 +156,7 @@ def label_languages(df: DataFrame, model: LanguageModel, id_col: str = "doc_id",
 
     def label(batches):
         for batch in batches:
-            for block in text_blocks(batch):
+            for block in text_blocks(batch, limit=BLOCK_BYTES):
                 words = Words.of([t or "" for t in block.column("text").to_pylist()])
                 found = _labels(words, model, penalty)
                 yield pa.RecordBatch.from_arrays(
@@ -173,7 +174,7 @@ def keep_known_languages(df: DataFrame, model: LanguageModel, text_col: str = "t
 
     def keep(batches):
         for batch in batches:
-            for block in text_blocks(batch, text_col):
+            for block in text_blocks(batch, text_col, BLOCK_BYTES):
                 words = Words.of([t or "" for t in block.column(text_col).to_pylist()])
                 yield block.filter(pa.array([lang != UNKNOWN for lang, _, _ in _labels(words, model, SWITCH_PENALTY)], pa.bool_()))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-WORDS_KEPT = 500_000  # words whose ids one Python worker remembers before it starts afresh
+WORDS_KEPT = 250_000  # words whose ids one Python worker remembers before it starts afresh
 
 
 class WordCache:
