@@ -131,7 +131,7 @@ def summary_sentence(scored: DataFrame) -> Column:
     c = F.col
     skills = F.array_join(F.slice(c("held_required"), 1, 3), ", ")
     return F.format_string(
-        "%s %s has %d years of experience with skills in %s. Match score: %s",
+        "%s %s: %d years in work; required skills held: %s; score %s",
         F.coalesce(c("first_name"), F.lit("")), F.coalesce(c("last_name"), F.lit("")),
         c("years_experience"), F.when(skills == "", F.lit("none listed")).otherwise(skills), c("match_score").cast("string"),
     )

@@ -15,13 +15,17 @@ from ..workspace import new_run_dir
 from . import quality as quality_jobs
 
 
-def daily_refresh(spark: SparkSession, root: str, as_of=REPORT_DATE, enforce_gate_checks: bool = False) -> DataFrame:
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily load over extracts that are known to fail checks: it reports them and goes on."""
+    return run_daily_load(spark, root, enforce_gate_checks=False)
+
+
+def run_daily_load(spark: SparkSession, root: str, as_of=REPORT_DATE, enforce_gate_checks: bool = True) -> DataFrame:
     """Extract, gate, stage, model and verify in a fixed order; return one row per written table.
 
-    The data checks always run before any write. With
-    ``enforce_gate_checks`` a failing check raises before anything is
-    written; otherwise the checks' outcome is reported beside the loads
-    (the sample extracts are deliberately dirty and fail several checks).
+    The data checks always run before any write, and a failing one raises
+    before anything is written. Without ``enforce_gate_checks`` their outcome
+    is reported beside the loads instead.
     Each table is written once to this run's folder; later steps read the
     written tables, which also cuts the lineage.
     """

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV options used both ways so that a round trip is exact: a header, empty
-# unquoted fields as NULL, quoted empty strings as empty strings, RFC 4180
-# quote doubling, multi-line values, microsecond timestamps.
+# fields as NULL, padding kept, RFC 4180 quote doubling, multi-line values,
+# microsecond timestamps. An empty string comes back as NULL.
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",

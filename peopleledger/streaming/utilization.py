@@ -51,11 +51,8 @@ def make_batch_writer(spark: SparkSession, state_root: str):
     """foreachBatch handler: merge the batch into the best-version table and rewrite the summary."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev_path = f"{state_root}/versions/batch={batch_id - 1}"
-        try:
-            prev = spark.read.parquet(prev_path) if batch_id > 0 else None
-        except Exception:
-            prev = None
+        # Only the first batch starts without state; if later state can't be read, the stream stops.
+        prev = spark.read.parquet(f"{state_root}/versions/batch={batch_id - 1}") if batch_id > 0 else None
         rows = eligible_versions(batch)
         combined = rows if prev is None else prev.unionByName(rows)
         best = latest_by_columns(combined, ["timesheet_id"], VERSION_ORDER)

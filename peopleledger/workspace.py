@@ -8,7 +8,6 @@ so that tests and single-machine runs work.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,8 +33,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
-    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh path for one run of ``job`` under the shared folder; Spark's writers create it."""
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
