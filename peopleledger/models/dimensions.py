@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import title_case, trim_spaces
+from ..operators.constraints import ColumnConstraints
 from ..operators.dedup import desc_last, latest_per_key
 from ..operators.history import OPEN_END, build_versions
 from ..operators.joins import bounded_broadcast
 from ..operators.keys import assign_keys
-from .staging import clean_employee_rows, employee_version_order
+from .staging import EMPLOYMENT_STATUSES, clean_employee_rows, employee_version_order
 
 # The hiring stages in pipeline order.
 HIRING_STAGES = ["Applied", "Screened", "Interview", "Offer", "Hired"]
@@ -21,6 +22,30 @@ EMPLOYEE_HISTORY_COLUMNS = [
 ]
 
 
+EMPLOYEE_CONSTRAINTS = ColumnConstraints(
+    not_null=["employee_id", "first_name", "last_name", "scd_start_date"],
+    max_length={
+        "employee_id": 20, "employment_status": 20, "manager_id": 20, "employment_type": 50, "first_name": 100,
+        "last_name": 100, "department": 100, "job_title": 100, "location": 100, "email": 200,
+    },
+    values={"employment_type": ["Full-Time", "Part-Time", "Contract", "Intern"], "employment_status": EMPLOYMENT_STATUSES},
+)
+EMPLOYEE_TABLE_COLUMNS = [
+    "employee_key", "employee_id", "first_name", "last_name", "full_name", "email", "department", "job_title",
+    "employment_type", "hire_date", "termination_date", "employment_status", "manager_id", "location", "salary",
+    "scd_start_date", "scd_end_date", "is_current", "source_system", "created_at", "updated_at",
+]
+
+
+def employee_defaults(loaded_at) -> dict[str, F.Column]:
+    """What the employee table holds in columns that a load at ``loaded_at`` omits."""
+    now = F.lit(loaded_at).cast("timestamp_ntz")
+    return {
+        "scd_start_date": now.cast("date"), "scd_end_date": F.lit(OPEN_END), "is_current": F.lit(True),
+        "source_system": F.lit("HRIS"), "created_at": now, "updated_at": now,
+    }
+
+
 def stage_order(stage_col) -> F.Column:
     """1..5 for the known stages, NULL for anything else."""
     expr = F.lit(None).cast("int")
@@ -40,6 +65,13 @@ def employee_day_versions(raw_employees: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["employee_id", "last_modified_date"], employee_version_order())
 
 
+def employee_history_changes(raw_employees: DataFrame) -> DataFrame:
+    """Day versions with the columns that a merge into the stored history takes."""
+    derived = ("employee_key", "scd_end_date", "is_current")
+    versions = employee_day_versions(raw_employees).withColumnRenamed("last_modified_date", "scd_start_date")
+    return versions.select(*[c for c in EMPLOYEE_HISTORY_COLUMNS if c not in derived])
+
+
 def dim_employee_history(raw_employees: DataFrame, with_extras: bool = False) -> DataFrame:
     """Type-2 employee dimension: half-open validity per version, one current row per employee."""
     versions = build_versions(

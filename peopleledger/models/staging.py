@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import iso_date_or_null, lit_date
 from ..functions.text import title_case, trim_spaces
 from ..operators.dedup import desc_last, latest_by_columns, latest_per_key
+from ..operators.merge import current_rows, latest_changes
 
 # The employment statuses the HR model accepts.
 EMPLOYMENT_STATUSES = ["Active", "Inactive", "On Leave", "Terminated"]
@@ -37,9 +38,15 @@ def plain_decimal(col, decimal_type: str):
 
 
 def clean_employee_rows(raw: DataFrame) -> DataFrame:
-    """Typed and standardized employee rows, one per raw row (no dedup)."""
+    """Standardized employee rows that have an id and a name (no dedup)."""
     c = F.col
-    return raw.where(c("employee_id").isNotNull() & c("first_name").isNotNull() & c("last_name").isNotNull()).select(
+    return standardize_employee_rows(raw.where(c("employee_id").isNotNull() & c("first_name").isNotNull() & c("last_name").isNotNull()))
+
+
+def standardize_employee_rows(raw: DataFrame) -> DataFrame:
+    """Typed and standardized employee rows, one for every raw row."""
+    c = F.col
+    return raw.select(
         F.upper(trim_spaces(c("employee_id"))).alias("employee_id"),
         title_case(trim_spaces(c("first_name"))).alias("first_name"),
         title_case(trim_spaces(c("last_name"))).alias("last_name"),
@@ -240,15 +247,17 @@ CLIENT_COLUMNS = [
 ]
 
 
-def client_cdc_apply(raw_clients: DataFrame, keep_sequence: bool = False) -> DataFrame:
-    """Current clients: the highest change sequence per client wins; a delete removes it."""
+def clean_client_changes(raw_clients: DataFrame) -> DataFrame:
+    """Typed client changes with their sequence and operation."""
     c = F.col
-    last = latest_per_key(raw_clients, ["client_id"], [desc_last("change_seq"), desc_last("updated_at")])
-    cols = [
+    return raw_clients.select(
         "client_id", trim_spaces(c("client_name")).alias("client_name"), "industry", "contract_type",
         "billing_terms", "account_manager_id", title_case(trim_spaces(c("client_status"))).alias("client_status"),
-        "onboard_date", "client_region", "client_tier", "updated_at",
-    ]
-    if keep_sequence:
-        cols.append("change_seq")
-    return last.where(c("change_op") != "D").select(*cols)
+        "onboard_date", "client_region", "client_tier", "updated_at", "change_seq", "change_op",
+    )
+
+
+def client_cdc_apply(raw_clients: DataFrame) -> DataFrame:
+    """Current clients: the highest change sequence per client wins; a delete removes it."""
+    last = latest_changes(None, clean_client_changes(raw_clients), "client_id", "change_seq")
+    return current_rows(last, "change_op").select(*CLIENT_COLUMNS)

@@ -20,6 +20,8 @@ EMAIL_CLEAR_ROLES = ["HR_ROLE", "ADMIN_ROLE"]
 SALARY_CLEAR_ROLES = ["HR_ROLE", "FINANCE_ROLE", "ADMIN_ROLE"]
 SSN_CLEAR_ROLES = ["DBA_ROLE", "HR_ROLE"]
 PHONE_CLEAR_ROLES = ["HR_ROLE"]
+CANDIDATE_EMAIL_CLEAR_ROLES = ["ADMIN_ROLE"]
+OFFER_CLEAR_ROLES = ["TA_ROLE"]
 REPORT_ROLES = ["HR_ROLE", "FINANCE_ROLE", "ADMIN_ROLE", "TA_ROLE", "DBA_ROLE", "ANALYST_ROLE", "EXECUTIVE_ROLE"]
 
 # Table and column names whose appearance in query text is audited.
@@ -33,9 +35,9 @@ def _in(role: Column, roles: Iterable[str]) -> Column:
     return F.coalesce(role.isin(list(roles)), F.lit(False))
 
 
-def mask_email(email: Column, role: Column) -> Column:
-    """Clear for HR and ADMIN; otherwise the part before the first '@' becomes '***'."""
-    return F.when(_in(role, EMAIL_CLEAR_ROLES), email).otherwise(F.regexp_replace(email, "^[^@]*", "***"))
+def mask_email(email: Column, role: Column, clear_roles: Iterable[str] = EMAIL_CLEAR_ROLES) -> Column:
+    """Clear for ``clear_roles``; otherwise the part before the first '@' becomes '***'."""
+    return F.when(_in(role, clear_roles), email).otherwise(F.regexp_replace(email, "^[^@]*", "***"))
 
 
 def mask_salary(salary: Column, role: Column) -> Column:
@@ -71,6 +73,18 @@ def role_views(employees: DataFrame, roles: Iterable[str] = REPORT_ROLES) -> Dat
     )
 
 
+def candidate_role_views(candidates: DataFrame, roles: Iterable[str] = REPORT_ROLES) -> DataFrame:
+    """Each candidate once per role: email, phone and offer amount masked for roles that may not see them."""
+    c = F.col
+    per_role = candidates.withColumn("role", F.explode(F.array(*[F.lit(r) for r in roles])))
+    return per_role.select(
+        "role", "candidate_id", "requisition_id",
+        mask_email(c("email"), c("role"), CANDIDATE_EMAIL_CLEAR_ROLES).alias("email"),
+        mask_phone(c("phone"), c("role")).alias("phone"),
+        F.when(_in(c("role"), OFFER_CLEAR_ROLES), c("offer_amount")).alias("offer_amount"),
+    )
+
+
 def department_grants(access: DataFrame) -> DataFrame:
     """(user_name, department_id) pairs a non-privileged user may see; repeated grants collapse."""
     c = F.col

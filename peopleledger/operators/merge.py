@@ -56,15 +56,20 @@ def incremental_merge(target: DataFrame | None, source: DataFrame, keys: Sequenc
     return kept.unionByName(fresh.select(*target.columns))
 
 
-def apply_changes(target: DataFrame | None, changes: DataFrame, key: str, seq: str, op: str, delete_value: str = "D") -> DataFrame:
-    """Change-data capture: per key, the row with the highest ``seq`` wins; deletes remove the key.
+def latest_changes(stored: DataFrame | None, changes: DataFrame, key: str, seq: str) -> DataFrame:
+    """Change-data capture: per key, the change with the highest ``seq``, deletes included.
 
-    ``target`` (current rows carrying their applied ``seq``) may be None on
-    the first run. Replaying a batch already applied changes nothing.
+    ``stored`` is an earlier result (None on the first run). Because a deleted
+    key stays as a marked row with its sequence, older changes that arrive
+    late or are replayed never bring it back. Readers take ``current_rows``.
     """
-    rows = changes if target is None else target.withColumn(op, F.lit("U")).unionByName(changes, allowMissingColumns=True)
-    last = latest_per_key(rows, [key], [desc_last(seq)])
-    return last.where(F.col(op) != delete_value).drop(op)
+    rows = changes if stored is None else stored.unionByName(changes)
+    return latest_per_key(rows, [key], [desc_last(seq)])
+
+
+def current_rows(stored: DataFrame, op: str, delete_value: str = "D") -> DataFrame:
+    """The rows of a stored change table that are not deleted."""
+    return stored.where(F.col(op) != delete_value)
 
 
 def replace_range(target: DataFrame, source: DataFrame, col: str, start, end) -> DataFrame:

@@ -72,3 +72,13 @@ def top_overdue_clients(spark: SparkSession, root: str, as_of=REPORT_DATE) -> Da
 def overdue_invoices(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
     w = Warehouse(spark, root, as_of)
     return rf.overdue_invoices(w.fact_invoice_collections, w.clients)
+
+
+def payment_reconciliation(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
+    w = Warehouse(spark, root, as_of)
+    return rf.payment_reconciliation(w.stg_invoices, w.stg_payments)
+
+
+def project_margin(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
+    w = Warehouse(spark, root, as_of)
+    return rf.project_margin(w.stg_timesheets, w.fact_invoice_collections, w.dim_project)

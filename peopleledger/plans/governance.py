@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import REPORT_DATE
+from ..models.dimensions import dim_candidate
 from ..models.marts import mart_workforce
 from ..models.warehouse import Warehouse
 from ..operators import governance as gov
-from ..operators.keys import extend_key_map
+from ..operators.keys import assign_keys
 from ..functions.text import first_word_upper
 from ..sources.storage import read_back, write_table
 from ..workspace import new_run_dir
@@ -69,24 +70,39 @@ def access_events(history: DataFrame) -> DataFrame:
     )
 
 
-def append_access_log(spark: SparkSession, log_path: str | None, events: DataFrame, out_path: str) -> DataFrame:
-    """Append events whose query id is not yet logged, each with a new log id; returns the new log."""
-    existing = read_back(spark, log_path) if log_path else None
-    fresh = events if existing is None else events.join(existing.select("query_id"), "query_id", "left_anti")
-    keys = extend_key_map(None if existing is None else existing.select("query_id", "log_id"), fresh.select("query_id"), ["query_id"], "log_id")
-    new_rows = fresh.join(keys, "query_id")
-    cols = ["log_id", "query_id", "accessed_at", "user_name", "role_name", "table_name", "action_type", "row_count"]
-    log = new_rows.select(*cols) if existing is None else existing.select(*cols).unionByName(new_rows.select(*cols))
-    write_table(log, out_path)
-    return read_back(spark, out_path)
+ACCESS_LOG_SCHEMA = (
+    "log_id bigint, query_id bigint, accessed_at timestamp_ntz, user_name string, role_name string, "
+    "table_name string, action_type string, row_count bigint"
+)
+
+
+def append_access_log(spark: SparkSession, path: str, events: DataFrame) -> int:
+    """Append the events whose query id the log at ``path`` lacks, with new log ids; returns how many."""
+    log = spark.read.schema(ACCESS_LOG_SCHEMA).parquet(path)
+    fresh = events.join(log.select("query_id"), "query_id", "left_anti")
+    last = log.agg(F.max("log_id")).first()[0]
+    rows = fresh.join(assign_keys(fresh, ["query_id"], "log_id", start_after=last), "query_id")
+    return write_table(rows.select(*log.columns), path, mode="append")
 
 
 def access_log_append(spark: SparkSession, root: str) -> DataFrame:
     """Append the query log's events twice; the second append adds nothing."""
     events = access_events(Warehouse(spark, root).raw("query_history"))
-    run = new_run_dir(spark, "access_log")
-    append_access_log(spark, None, events, f"{run}/v1")
-    return append_access_log(spark, f"{run}/v1", events, f"{run}/v2")
+    path = new_run_dir(spark, "access_log")
+    write_table(spark.createDataFrame([], ACCESS_LOG_SCHEMA), path)
+    append_access_log(spark, path, events)
+    append_access_log(spark, path, events)
+    return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(path)
+
+
+def role_masked_candidates(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
+    """Candidate contacts and offers as each role sees them, written as one dataset per role."""
+    w = Warehouse(spark, root, as_of)
+    people = dim_candidate(w.raw("raw_candidates"), w.raw("stage_events"), extra_columns=["phone"])
+    offers = w.fact_recruitment_stages.where(F.col("stage_name") == "Offer").select("candidate_id", "offer_amount")
+    run = new_run_dir(spark, "candidate_views")
+    write_table(gov.candidate_role_views(people.join(offers, "candidate_id", "left")), run, ["role"])
+    return read_back(spark, run).select("role", "candidate_id", "requisition_id", "email", "phone", "offer_amount")
 
 
 def retention_purge(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:

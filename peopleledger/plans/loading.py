@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from .. import REPORT_DATE
 from ..functions.text import strip_whitespace, title_case
+from ..models import dimensions as dims
 from ..models import facts, staging
 from ..models.warehouse import Warehouse
 from ..operators.dedup import desc_last, latest_per_key
-from ..operators.keys import extend_key_map
-from ..operators.merge import apply_changes, merge_upsert, refresh_groups, replace_range, sync_schema, incremental_merge
+from ..operators.constraints import apply_defaults
+from ..operators.history import scd2_merge
+from ..operators.keys import assign_keys, extend_key_map
+from ..operators.merge import current_rows, incremental_merge, latest_changes, merge_upsert, refresh_groups, sync_schema
+from ..operators.quality import split_by_rules
 from ..sources import landing
 from ..sources.storage import read_back, write_clustered, write_table
 from ..workspace import new_run_dir
@@ -23,25 +27,68 @@ def client_cdc_apply(spark: SparkSession, root: str, split_at="2025-01-01") -> D
     """Apply the client change feed in two batches, keeping the applied sequence for restart.
 
     Batch one is the changes stamped before ``split_at``; batch two the rest,
-    applied on top of the stored table. Replaying a batch changes nothing.
+    applied on top of the stored table. Deleted clients stay stored as marked
+    rows, so replaying any batch in any order changes nothing.
     """
-    raw = Warehouse(spark, root).raw("raw_clients")
+    changes = staging.clean_client_changes(Warehouse(spark, root).raw("raw_clients"))
     run = new_run_dir(spark, "clients")
-    early = raw.where(F.col("updated_at") < F.lit(split_at).cast("timestamp_ntz"))
-    first = staging.client_cdc_apply(early, keep_sequence=True)
-    write_table(first, f"{run}/v1")
-    stored = read_back(spark, f"{run}/v1")
-    late = raw.where(F.col("updated_at") >= F.lit(split_at).cast("timestamp_ntz"))
-    cleaned_changes = late.select(
-        "client_id", "client_name", "industry", "contract_type", "billing_terms", "account_manager_id",
-        "client_status", "onboard_date", "client_region", "client_tier", "updated_at", "change_seq", "change_op")
-    merged = apply_changes(stored, cleaned_changes, "client_id", "change_seq", "change_op")
-    current = merged.select(
-        "client_id", F.trim("client_name").alias("client_name"), "industry", "contract_type", "billing_terms",
-        "account_manager_id", title_case(F.trim("client_status")).alias("client_status"), "onboard_date",
-        "client_region", "client_tier", "updated_at", "change_seq")
-    write_table(current, f"{run}/v2")
-    return read_back(spark, f"{run}/v2").select(*staging.CLIENT_COLUMNS)
+    early = F.col("updated_at") < F.lit(split_at).cast("timestamp_ntz")
+    write_table(latest_changes(None, changes.where(early), "client_id", "change_seq"), f"{run}/v1")
+    write_table(latest_changes(read_back(spark, f"{run}/v1"), changes.where(~early), "client_id", "change_seq"), f"{run}/v2")
+    return current_rows(read_back(spark, f"{run}/v2"), "change_op").select(*staging.CLIENT_COLUMNS)
+
+
+def merge_employee_history(spark: SparkSession, stored: DataFrame | None, raw_employees: DataFrame, path: str) -> DataFrame:
+    """Merge employee rows into the stored history (None starts one), write it to ``path`` and read it back.
+
+    Stored versions keep their keys; a change dated between two versions
+    becomes a version of its own, and new keys go above all earlier ones.
+    """
+    if stored is None:
+        write_table(dims.dim_employee_history(raw_employees), f"{path}/history")
+    else:
+        write_table(dims.employee_history_changes(raw_employees), f"{path}/changes")
+        merged = scd2_merge(stored, read_back(spark, f"{path}/changes"), "employee_id", "scd_start_date", "employee_key")
+        write_table(merged, f"{path}/history")
+    return read_back(spark, f"{path}/history")
+
+
+def dim_employee_history(spark: SparkSession, root: str, split_at="2025-07-01") -> DataFrame:
+    """The employee dimension written in two loads: changes before ``split_at``, then the later ones merged in."""
+    raw = Warehouse(spark, root).raw("raw_employees")
+    run = new_run_dir(spark, "employee_history")
+    early = F.col("last_modified_date") < F.lit(split_at).cast("date")
+    first = merge_employee_history(spark, None, raw.where(early), f"{run}/load_1")
+    return merge_employee_history(spark, first, raw.where(~early), f"{run}/load_2")
+
+
+def scd2_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the later employee extract into the stored history; ``first_load`` tells which load gave each version its key."""
+    w = Warehouse(spark, root)
+    run = new_run_dir(spark, "employee_history")
+    first = merge_employee_history(spark, None, w.raw("raw_employees"), f"{run}/load_1")
+    merged = merge_employee_history(spark, first, w.raw("raw_employee_changes"), f"{run}/load_2")
+    highest = first.agg(F.max("employee_key")).first()[0] or 0
+    return merged.withColumn("first_load", F.when(F.col("employee_key") <= highest, 1).otherwise(2))
+
+
+def employee_table_insert(spark: SparkSession, root: str, loaded_at="2026-07-01 00:00:00") -> DataFrame:
+    """Insert a feed without history and audit columns into the employee table.
+
+    Rows that break a declared constraint are written apart with the rules
+    they break. Columns that the feed omits take the table's defaults.
+    """
+    feed = Warehouse(spark, root).stg_employees.drop("source_system", "etl_load_timestamp")
+    rules = {f"{column}: {rule}": broken for (column, rule), broken in dims.EMPLOYEE_CONSTRAINTS.rules(feed.columns).items()}
+    rejected, accepted = split_by_rules(feed, rules)
+    run = new_run_dir(spark, "employee_table")
+    write_table(rejected, f"{run}/rejected")
+    write_table(accepted, f"{run}/accepted")
+    accepted = read_back(spark, f"{run}/accepted")
+    keyed = accepted.join(assign_keys(accepted, ["employee_id"], "employee_key"), "employee_id")
+    named = keyed.withColumn("full_name", F.concat_ws(" ", "first_name", "last_name"))
+    write_table(apply_defaults(named, dims.employee_defaults(loaded_at)).select(*dims.EMPLOYEE_TABLE_COLUMNS), f"{run}/employees")
+    return read_back(spark, f"{run}/employees")
 
 
 HRIS_COLUMNS = [

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import REPORT_DATE
+from ..models import dimensions as dims
+from ..models import staging
 from ..models.warehouse import Warehouse
+from ..operators.constraints import ColumnConstraints, count_violations
 from ..operators.quality import orphan_rows, quality_gate as gate_row
 from ..reports import quality as rq
 from ..sources.storage import read_back, write_table
@@ -71,3 +74,30 @@ def row_count_report(spark: SparkSession, root: str, run_date="2026-06-26", as_o
     today = w.fact_recruitment_stages.where(F.col("stage_entry_date") == F.lit(run_date).cast("date")).agg(
         F.count(F.lit(1)).alias("row_count")).select(F.lit("pipeline_rows_today").alias("label"), "row_count")
     return current.unionByName(today)
+
+
+def column_constraint_checks(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
+    """Incoming rows that break the declared constraints of the employee and recruitment tables.
+
+    Stage events are counted per candidate and requisition before they meet
+    the parent tables, so a busy requisition is one row in the join.
+    """
+    c = F.col
+    w = Warehouse(spark, root, as_of)
+    employees = staging.standardize_employee_rows(w.raw("raw_employees")).withColumnRenamed("last_modified_date", "scd_start_date")
+    repeated = w.dim_employee_history.groupBy("employee_key").count().where("count > 1")
+    unique = repeated.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations")).select(
+        F.lit("employee_key").alias("column_name"), F.lit("unique").alias("rule"), "violations")
+    employee_rules = count_violations(employees, dims.EMPLOYEE_CONSTRAINTS).unionByName(unique)
+
+    events = w.raw("stage_events")
+    known_stage = F.lower(F.trim("stage_name")).isin([s.lower() for s in dims.HIRING_STAGES])
+    event_rules = count_violations(
+        events.select(F.when(known_stage, c("stage_name")).alias("stage_key"), "rejection_reason"),
+        ColumnConstraints(not_null=["stage_key"], max_length={"rejection_reason": 200}))
+    for key, column, parent in [("candidate_key", "candidate_id", w.raw("raw_candidates")), ("position_key", "requisition_id", w.stg_requisitions)]:
+        orphans = events.groupBy(column).count().join(parent.select(column), column, "left_anti")
+        event_rules = event_rules.unionByName(orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations")).select(
+            F.lit(key).alias("column_name"), F.lit("not_null").alias("rule"), "violations"))
+    return employee_rules.select(F.lit("dim_employee").alias("table_name"), "*").unionByName(
+        event_rules.select(F.lit("fact_recruitment_pipeline").alias("table_name"), "*"))

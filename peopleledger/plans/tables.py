@@ -36,10 +36,6 @@ def stg_candidates(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).stg_candidates
 
 
-def dim_employee_history(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_employee_history
-
-
 def dim_project(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).dim_project
 

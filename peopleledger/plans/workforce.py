@@ -70,3 +70,10 @@ def salary_to_revenue(spark: SparkSession, root: str, snapshot_date=SNAPSHOT_DAT
 
 def executive_salary_view(spark: SparkSession, root: str, snapshot_date=SNAPSHOT_DATE) -> DataFrame:
     return rw.executive_salary_view(Warehouse(spark, root).snapshot_staff(snapshot_date))
+
+
+REPRESENTATION_TARGETS = {"female_share": 0.50, "minority_share": 0.40, "diverse_leader_share": 0.40}
+
+
+def representation_target_gap(spark: SparkSession, root: str, targets=REPRESENTATION_TARGETS) -> DataFrame:
+    return rw.representation_target_gap(representation_by_department(spark, root), targets)

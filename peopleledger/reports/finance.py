@@ -207,3 +207,44 @@ def overdue_invoices(fact: DataFrame, clients: DataFrame) -> DataFrame:
         .select("invoice_id", "client_name", "invoice_amount", "outstanding_amount", "days_outstanding")
         .orderBy(F.col("days_outstanding").desc(), "invoice_id")
     )
+
+
+def payment_reconciliation(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each invoice records as paid beside the payments received for it, on either side alone too."""
+    c = F.col
+    received = payments.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("payment_count"), F.sum("payment_amount").alias("received"))
+    recorded = invoices.select("invoice_id", "invoice_amount", "paid_amount", F.lit(True).alias("_invoiced"))
+    rows = recorded.join(received, "invoice_id", "full").select(
+        "invoice_id", "invoice_amount", "paid_amount", "_invoiced",
+        F.coalesce("payment_count", F.lit(0)).cast("bigint").alias("payment_count"),
+        F.coalesce("received", F.lit(0)).cast(MONEY).alias("received_amount"),
+    )
+    difference = c("received_amount") - F.coalesce("paid_amount", F.lit(0))
+    status = (
+        F.when(c("_invoiced").isNull(), "NO_INVOICE").when(c("difference") == 0, "MATCHED")
+        .when(c("difference") > 0, "EXCESS").otherwise("SHORT")
+    )
+    return rows.withColumn("difference", difference.cast(MONEY)).withColumn("status", status).drop("_invoiced")
+
+
+def project_margin(timesheets: DataFrame, invoice_fact: DataFrame, projects: DataFrame) -> DataFrame:
+    """Hours, revenue, cost and margin per project and month, beside what was invoiced and is still unbilled.
+
+    Work and billing are stacked and summed together, so a month with only one
+    of them still has a row. The running total sees one row per month.
+    """
+    c = F.col
+    measures = {"billable_hours": "billable_hours", "revenue": "billable_revenue", "cost": "total_cost"}
+    work = timesheets.select("project_id", F.trunc("week_start_date", "month").alias("month"), *[c(x).alias(n) for n, x in measures.items()])
+    billed = invoice_fact.where(c("invoice_status") != "Cancelled").select(
+        "project_id", F.trunc("invoice_date", "month").alias("month"), c("invoice_amount").alias("invoiced"))
+    monthly = work.unionByName(billed, allowMissingColumns=True).groupBy("project_id", "month").agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast(MONEY).alias(n) for n in [*measures, "invoiced"]])
+    so_far = Window.partitionBy("project_id").orderBy("month")
+    share = (c("revenue") - c("cost")).cast("decimal(20,2)") * 100 / F.when(c("revenue") != 0, c("revenue")).cast("decimal(20,2)")
+    return monthly.join(projects.select("project_id", "client_id"), "project_id", "left").select(
+        "project_id", "month", "client_id", "billable_hours", "revenue", "cost",
+        (c("revenue") - c("cost")).cast(MONEY).alias("margin"),
+        F.round(share, 2).cast("decimal(14,2)").alias("margin_pct"),
+        "invoiced", F.sum(c("revenue") - c("invoiced")).over(so_far).cast(MONEY).alias("unbilled_to_date"),
+    )

@@ -172,3 +172,11 @@ def executive_salary_view(staff: DataFrame) -> DataFrame:
         F.round(F.avg("salary"), -3).cast("decimal(14,0)").alias("avg_salary"),
         F.sum("salary").cast(MONEY).alias("total_payroll"),
     )
+
+
+def representation_target_gap(representation: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """Each share of ``representation_by_department`` that has a target, and its distance from it."""
+    c = F.col
+    measured = F.array(*[F.struct(F.lit(m).alias("measure"), c(m).alias("share"), F.lit(t).alias("target")) for m, t in targets.items()])
+    return representation.select("scope", "department", F.inline(measured)).withColumns(
+        {"gap": c("share") - c("target"), "target_met": c("share") >= c("target")})

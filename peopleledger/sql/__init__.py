@@ -38,6 +38,8 @@ def query(name: str, uses=()) -> str:
     """The SQL of ``name`` preceded by the common table expressions it ``uses``."""
     ctes = [f"{n} AS (\n{_read('cte_' + n)}\n)" for n in _closure(uses)]
     body = _read(name)
+    if ctes and body.startswith("WITH "):
+        return "WITH " + ",\n".join(ctes) + ",\n" + body.removeprefix("WITH ")
     return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
 
 
@@ -63,6 +65,8 @@ QUERIES = {
     "sensitive_access_audit": [],
     "dim_recruitment_stage": [],
     "open_requisition_aging": ["stg_requisitions"],
+    "payment_reconciliation": ["stg_invoices", "stg_payments"],
+    "project_margin": ["fact_invoice_collections", "stg_timesheets"],
 }
 
 

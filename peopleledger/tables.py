@@ -9,6 +9,7 @@ RAW_TABLES = (
     "dept_access",
     "raw_clients",
     "raw_employees",
+    "raw_employee_changes",
     "raw_projects",
     "raw_invoices",
     "raw_payments",

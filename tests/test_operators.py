@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from peopleledger.operators.governance import role_views
 from peopleledger.operators.keys import assign_keys, extend_key_map
-from peopleledger.operators.merge import apply_changes, incremental_merge, merge_upsert, sync_schema
+from peopleledger.operators.merge import current_rows, incremental_merge, latest_changes, merge_upsert, sync_schema
 from peopleledger.operators.quality import QualityGateError, enforce_gate, table_checks
 from peopleledger.operators import screening as sc
 
@@ -26,13 +26,19 @@ def test_incremental_merge_cursor_and_empty_target(spark):
     assert incremental_merge(None, source, ["id"], "v").count() == 3
 
 
-def test_apply_changes_last_sequence_wins_and_delete_removes(spark):
+def test_last_change_wins_and_replays_in_any_order_change_nothing(spark):
     changes = spark.createDataFrame([("a", 1, "I", "x"), ("a", 2, "D", "x"), ("b", 1, "I", "y"), ("b", 3, "U", "z")],
                                     "id string, seq long, op string, v string")
-    got = sorted(tuple(r) for r in apply_changes(None, changes, "id", "seq", "op").collect())
-    assert got == [("b", 3, "z")]
-    replay = apply_changes(apply_changes(None, changes, "id", "seq", "op"), changes, "id", "seq", "op")
-    assert sorted(tuple(r) for r in replay.collect()) == got
+
+    def current(stored):
+        return sorted(tuple(r) for r in current_rows(stored, "op").select("id", "seq", "v").collect())
+
+    stored = latest_changes(None, changes, "id", "seq")
+    assert current(stored) == [("b", 3, "z")]
+    assert current(latest_changes(stored, changes, "id", "seq")) == [("b", 3, "z")]
+    older = changes.where("seq = 1")
+    assert current(latest_changes(stored, older, "id", "seq")) == [("b", 3, "z")]
+    assert current(latest_changes(latest_changes(None, changes.where("seq > 1"), "id", "seq"), older, "id", "seq")) == [("b", 3, "z")]
 
 
 def test_keys_are_dense_stable_and_new_keys_go_above(spark):
