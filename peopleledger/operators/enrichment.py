@@ -9,14 +9,14 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def enrich_text(df: DataFrame, key_col: str, text_col: str, fn: Callable[[str], str], schema: StructType | str, fallback: dict) -> DataFrame:
     """Run ``fn`` (text -> JSON text) over ``text_col`` in batches with ``mapInPandas``.
 
     The model runs in Python workers, one Arrow batch at a time. A row whose
-    call raises, or whose output is not a JSON object, gets ``fallback`` and
+    call raises, or whose output is not a JSON object of ``schema``, gets ``fallback`` and
     ``enrich_error = true``. Output: ``key_col``, the parsed fields, the flag.
     """
     fallback_json = json.dumps(fallback)
@@ -37,8 +37,13 @@ def enrich_text(df: DataFrame, key_col: str, text_col: str, fn: Callable[[str],
             yield pd.DataFrame({key_col: pdf[key_col], "_json": outs, "enrich_error": errs})
 
     raw = df.select(key_col, text_col).mapInPandas(run, f"{key_col} string, _json string, enrich_error boolean")
-    parsed = raw.withColumn("_p", F.from_json("_json", schema))
-    return parsed.select(key_col, "_p.*", "enrich_error")
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    checked = StructType([*fields.fields, StructField("_unread", StringType())])
+    parsed = raw.withColumn("_p", F.from_json("_json", checked, {"columnNameOfCorruptRecord": "_unread"}))
+    failed = F.col("enrich_error") | F.col("_p._unread").isNotNull()
+    default = F.from_json(F.lit(fallback_json), fields)
+    values = [F.when(failed, default[f.name]).otherwise(F.col("_p")[f.name]).alias(f.name) for f in fields.fields]
+    return parsed.select(key_col, *values, failed.alias("enrich_error"))
 
 
 RESUME_SCHEMA = "skills array<string>, years_experience int, education string"
@@ -50,13 +55,14 @@ def vocabulary_parser(vocabulary) -> Callable[[str], str]:
     vocab = sorted({v.lower() for v in vocabulary if v})
     patterns = [(v, re.compile(r"(?<![^\W_])" + re.escape(v) + r"(?![^\W_])")) for v in vocab]
     years_re = re.compile(r"([0-9]+) +year")
-    degrees = ["phd", "master", "bachelor", "associate"]
+    degrees = {d: re.compile(rf"\b{d}('?s\b| of | degree)") for d in ("master", "bachelor", "associate")}
+    degrees = {"phd": re.compile(r"\bph\.?d\b")} | degrees
 
     def parse(text: str) -> str:
         low = text.lower()
         skills = [v for v, p in patterns if p.search(low)]
         m = years_re.search(low)
-        degree = next((d for d in degrees if d in low), "")
+        degree = next((d for d, p in degrees.items() if p.search(low)), "")
         return json.dumps({"skills": skills, "years_experience": int(m.group(1)) if m else 0, "education": degree})
 
     return parse

@@ -43,4 +43,4 @@ def scd2_merge(existing: DataFrame, updates: DataFrame, id_col: str, start_col:
     prev_max = existing.agg(F.max(key_col)).first()[0] or 0
     new_keys = assign_keys(with_old.where(F.col(key_col).isNull()).select(id_col, start_col), [id_col, start_col], "_new_key", start_after=prev_max)
     merged = with_old.join(new_keys, [id_col, start_col], "left").withColumn(key_col, F.coalesce(key_col, "_new_key")).drop("_new_key")
-    return keep.unionByName(merged.select(*existing.columns))
+    return keep.unionByName(merged).select(*existing.columns)

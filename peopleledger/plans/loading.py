@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from ..sources import landing
 from ..sources.storage import read_back, write_clustered, write_table
 from ..workspace import new_run_dir
 
+logger = logging.getLogger(__name__)
+
 MONEY = "decimal(24,2)"
 
 
@@ -118,25 +122,28 @@ def validate_employees(df: DataFrame, source_system: str, load_ts) -> DataFrame:
     return out.withColumns({"loaded_by": F.lit(source_system), "loaded_at": F.lit(load_ts).cast("timestamp_ntz")})
 
 
+def load_employee_extract(spark: SparkSession, raw: DataFrame, target: DataFrame | None, path: str, run_date, since=None) -> DataFrame:
+    """One run of the HR extract: validate it, replace the work table, upsert it into ``target`` (None if empty).
+
+    The merged table is written under ``path`` and read back.
+    """
+    order = [desc_last("last_modified_date"), desc_last("etl_load_date"), desc_last("salary")] + [desc_last(x) for x in HRIS_COLUMNS]
+    batch = validate_employees(extract_employees(raw, run_date, since), "HRIS", f"{run_date} 02:00:00")
+    batch = latest_per_key(batch, ["employee_id"], order).select(*HRIS_COLUMNS, "loaded_by", "loaded_at")
+    loaded = write_table(batch, f"{path}/work")
+    work = read_back(spark, f"{path}/work")
+    merged = work if target is None else merge_upsert(target, work, ["employee_id"], HRIS_UPDATE_COLUMNS + ["loaded_at"])
+    total = write_table(merged, f"{path}/raw")
+    logger.info("HR extract of %s: %d rows loaded, %d rows in the table", run_date, loaded, total)
+    return read_back(spark, f"{path}/raw")
+
+
 def hris_employee_extract_merge(spark: SparkSession, root: str, first_run="2025-07-01", second_run="2026-07-01") -> DataFrame:
-    """Two daily extracts: validate, replace the work table, upsert into the raw table by employee id."""
+    """Two daily extracts, each upserted into the raw employee table by employee id."""
     raw = Warehouse(spark, root).raw("raw_employees")
     run = new_run_dir(spark, "hris")
-    order = [desc_last("last_modified_date"), desc_last("etl_load_date"), desc_last("salary")] + [desc_last(x) for x in HRIS_COLUMNS]
-    counts = {}
-    target_path = None
-    for i, (date, since) in enumerate([(first_run, None), (second_run, first_run)], start=1):
-        batch = validate_employees(extract_employees(raw, date, since), "HRIS", f"{date} 02:00:00")
-        batch = latest_per_key(batch, ["employee_id"], order).select(*HRIS_COLUMNS, "loaded_by", "loaded_at")
-        counts[f"work_{i}"] = write_table(batch, f"{run}/work_{i}")
-        work = read_back(spark, f"{run}/work_{i}")
-        if target_path is None:
-            merged = work
-        else:
-            merged = merge_upsert(read_back(spark, target_path), work, ["employee_id"], HRIS_UPDATE_COLUMNS + ["loaded_at"])
-        target_path = f"{run}/raw_{i}"
-        counts[f"raw_{i}"] = write_table(merged, target_path)
-    return read_back(spark, target_path).select(*HRIS_COLUMNS)
+    first = load_employee_extract(spark, raw, None, f"{run}/1", first_run)
+    return load_employee_extract(spark, raw, first, f"{run}/2", second_run, since=first_run).select(*HRIS_COLUMNS)
 
 
 LANDED_TABLES = ["raw_timesheets", "raw_invoices", "raw_payments"]

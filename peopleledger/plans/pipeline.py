@@ -6,13 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import REPORT_DATE
-from ..models import marts
+from ..models import dimensions, marts, staging
 from ..models.warehouse import Warehouse
 from ..operators.quality import enforce_gate
 from ..reports import quality as rq
 from ..sources.storage import read_back, write_table
 from ..workspace import new_run_dir
-from . import quality as quality_jobs
+from .loading import load_employee_extract
+from .quality import labelled_counts, orphan_counts
+
+PIPELINE_DATE = "2026-06-26"  # the day whose pipeline rows the load counts
+
+# Tables in the order they are written, and the warehouse attribute that each one fills.
+LOAD_ORDER = {
+    "stg_invoices": "stg_invoices",
+    "stg_timesheets": "stg_timesheets",
+    "stg_payments": "stg_payments",
+    "stg_requisitions": "stg_requisitions",
+    "stg_candidates": "stg_candidates",
+    "client_cdc_apply": "clients",
+    "dim_employee_history": "dim_employee_history",
+    "dim_project": "dim_project",
+    "dim_position": "dim_position",
+    "dim_candidate": "dim_candidate",
+    "dim_department": "dim_department",
+    "fact_invoice_collections": "fact_invoice_collections",
+    "fact_payment_collection": "fact_payment_collection",
+    "fact_consultant_utilization": "fact_consultant_utilization",
+    "fact_recruitment_stages": "fact_recruitment_stages",
+    "fact_employee_snapshot": "fact_employee_snapshot",
+}
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -21,51 +44,48 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_daily_load(spark: SparkSession, root: str, as_of=REPORT_DATE, enforce_gate_checks: bool = True) -> DataFrame:
-    """Extract, gate, stage, model and verify in a fixed order; return one row per written table.
+    """Check, merge, stage, model and verify in a fixed order; return what was found and written.
+
+    The data checks run before any write, and a failing one raises with the
+    names of the failed checks. Without ``enforce_gate_checks`` they are only
+    reported. Each table is written once, and everything after it, the
+    constraint checks included, reads the written table.
 
-    The data checks always run before any write, and a failing one raises
-    before anything is written. Without ``enforce_gate_checks`` their outcome
-    is reported beside the loads instead.
-    Each table is written once to this run's folder; later steps read the
-    written tables, which also cuts the lineage.
+    Returns ``part``, ``name`` and ``value``: violations per data check
+    ('check') and per foreign key ('constraint'), labelled counts ('count')
+    and the rows of each written table ('table').
     """
     w = Warehouse(spark, root, as_of)
     checks = rq.raw_check_suite(w.raw("raw_employees"), w.raw("raw_candidates"), w.raw("raw_invoices"), w.raw("raw_timesheets"), as_of)
+    checks = spark.createDataFrame(checks.collect(), checks.schema)
     if enforce_gate_checks:
         enforce_gate(checks)
-    checks_failed = checks.where(F.col("status") == "FAIL").count()
     run = new_run_dir(spark, "daily_refresh")
-    counts = []
+    written = []
 
-    def land(name, df, partition_by=()):
-        n = write_table(df, f"{run}/{name}", partition_by)
-        counts.append((name, n))
+    def land(name: str, df: DataFrame, partition_by=()) -> DataFrame:
+        written.append(("table", name, write_table(df, f"{run}/{name}", partition_by)))
         return read_back(spark, f"{run}/{name}")
 
-    staged = {
-        "stg_employees": land("stg_employees", w.stg_employees),
-        "stg_invoices": land("stg_invoices", w.stg_invoices),
-        "stg_timesheets": land("stg_timesheets", w.stg_timesheets),
-        "stg_payments": land("stg_payments", w.stg_payments),
-        "stg_requisitions": land("stg_requisitions", w.stg_requisitions),
-        "clients": land("clients", w.clients),
-    }
-    dims = {
-        "dim_employee": land("dim_employee", w.dim_employee_history),
-        "dim_project": land("dim_project", w.dim_project),
-        "dim_position": land("dim_position", w.dim_position),
-        "dim_candidate": land("dim_candidate", w.dim_candidate),
-    }
-    fact_inv = land("fact_invoice_collections", w.fact_invoice_collections)
-    land("fact_payment_collection", w.fact_payment_collection)
-    land("fact_consultant_utilization", w.fact_consultant_utilization)
-    fact_rec = land("fact_recruitment_stages", w.fact_recruitment_stages)
-    snapshot = land("fact_employee_snapshot", w.fact_employee_snapshot, ["snapshot_date"])
-    land("mart_finance", marts.mart_finance(fact_inv, staged["clients"], dims["dim_project"], as_of).withColumn(
-        "invoice_year", F.year("invoice_date")), ["invoice_year"])
-    land("mart_recruitment", marts.mart_recruitment(fact_rec, dims["dim_candidate"], dims["dim_position"], as_of))
+    merged = load_employee_extract(spark, w.raw("raw_employees"), None, f"{run}/hris", as_of)
+    written.append(("table", "hris_employee_extract_merge", merged.count()))
+    w.latest_employee_rows = land("stg_employees", w.latest_employee_rows.select(*staging.EMPLOYEE_COLUMNS, "position_id"))
+    w.stg_employees = w.latest_employee_rows.select(*staging.EMPLOYEE_COLUMNS)
+    for name, attribute in LOAD_ORDER.items():
+        setattr(w, attribute, land(name, getattr(w, attribute)))
+    land("dim_recruitment_stage", dimensions.dim_recruitment_stage(spark, w.raw("stage_events")))
+    finance = marts.mart_finance(w.fact_invoice_collections, w.clients, w.dim_project, as_of)
+    land("mart_finance", finance.withColumn("invoice_year", F.year("invoice_date")), ["invoice_year"])
+    land("mart_recruitment", marts.mart_recruitment(w.fact_recruitment_stages, w.dim_candidate, w.dim_position, as_of))
     positions = w.latest_employee_rows.select("employee_id", "position_id")
-    land("mart_workforce", marts.mart_workforce(snapshot, w.departments, dims["dim_position"], positions))
-    orphans = quality_jobs.constraint_checks(spark, root, as_of).agg(F.sum("violations")).first()[0]
-    rows = counts + [("constraint_violations", int(orphans or 0)), ("failed_checks", int(checks_failed))]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    land("mart_workforce", marts.mart_workforce(w.fact_employee_snapshot, w.departments, w.dim_position, positions))
+
+    def part(label: str, df: DataFrame, name: str, value: str) -> DataFrame:
+        return df.select(F.lit(label).alias("part"), F.col(name).alias("name"), F.col(value).alias("value"))
+
+    report = spark.createDataFrame(written, "part string, name string, value bigint")
+    return (
+        report.unionByName(part("check", checks, "check_name", "violations"))
+        .unionByName(part("constraint", orphan_counts(w), "check_name", "violations"))
+        .unionByName(part("count", labelled_counts(w, PIPELINE_DATE), "label", "row_count"))
+    )

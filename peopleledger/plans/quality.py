@@ -38,7 +38,10 @@ def failing_rows_quarantine(spark: SparkSession, root: str, as_of=REPORT_DATE) -
 
 def constraint_checks(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
     """Foreign keys with no parent, per declared relationship."""
-    w = Warehouse(spark, root, as_of)
+    return orphan_counts(Warehouse(spark, root, as_of))
+
+
+def orphan_counts(w: Warehouse) -> DataFrame:
     pairs = [
         ("stg_timesheets.employee_id", w.stg_timesheets, "employee_id", w.stg_employees, "employee_id"),
         ("stg_timesheets.project_id", w.stg_timesheets, "project_id", w.dim_project, "project_id"),
@@ -68,7 +71,10 @@ def load_health(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
 
 def row_count_report(spark: SparkSession, root: str, run_date="2026-06-26", as_of=REPORT_DATE) -> DataFrame:
     """Labelled post-load counts; asserts nothing."""
-    w = Warehouse(spark, root, as_of)
+    return labelled_counts(Warehouse(spark, root, as_of), run_date)
+
+
+def labelled_counts(w: Warehouse, run_date) -> DataFrame:
     current = w.dim_employee_history.where(F.col("is_current")).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("current_employees").alias("label"), "row_count")
     today = w.fact_recruitment_stages.where(F.col("stage_entry_date") == F.lit(run_date).cast("date")).agg(
