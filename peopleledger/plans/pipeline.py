@@ -9,11 +9,10 @@ from .. import REPORT_DATE
 from ..models import dimensions, marts, staging
 from ..models.warehouse import Warehouse
 from ..operators.quality import enforce_gate
-from ..reports import quality as rq
 from ..sources.storage import read_back, write_table
 from ..workspace import new_run_dir
 from .loading import load_employee_extract
-from .quality import labelled_counts, orphan_counts
+from .quality import checked_extracts, labelled_counts, orphan_counts
 
 PIPELINE_DATE = "2026-06-26"  # the day whose pipeline rows the load counts
 
@@ -56,8 +55,7 @@ def run_daily_load(spark: SparkSession, root: str, as_of=REPORT_DATE, enforce_ga
     and the rows of each written table ('table').
     """
     w = Warehouse(spark, root, as_of)
-    checks = rq.raw_check_suite(w.raw("raw_employees"), w.raw("raw_candidates"), w.raw("raw_invoices"), w.raw("raw_timesheets"), as_of)
-    checks = spark.createDataFrame(checks.collect(), checks.schema)
+    checks = checked_extracts(w)
     if enforce_gate_checks:
         enforce_gate(checks)
     run = new_run_dir(spark, "daily_refresh")

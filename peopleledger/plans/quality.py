@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,20 @@ from ..reports import quality as rq
 from ..sources.storage import read_back, write_table
 from ..workspace import new_run_dir
 
+logger = logging.getLogger(__name__)
+
 
 def data_quality_suite(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
-    w = Warehouse(spark, root, as_of)
-    return rq.raw_check_suite(w.raw("raw_employees"), w.raw("raw_candidates"), w.raw("raw_invoices"), w.raw("raw_timesheets"), as_of)
+    return checked_extracts(Warehouse(spark, root, as_of))
+
+
+def checked_extracts(w: Warehouse) -> DataFrame:
+    """Run the data checks once, log how many passed and failed, and keep their results (one row per check)."""
+    results = rq.raw_check_suite(w.raw("raw_employees"), w.raw("raw_candidates"), w.raw("raw_invoices"), w.raw("raw_timesheets"), w.as_of)
+    rows = results.collect()
+    failed = sum(r["status"] == "FAIL" for r in rows)
+    logger.info("data checks: %d in total, %d passed, %d failed", len(rows), len(rows) - failed, failed)
+    return w.spark.createDataFrame(rows, results.schema)
 
 
 def quality_gate(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
