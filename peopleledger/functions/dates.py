@@ -60,8 +60,3 @@ def add_months(value, n: int) -> _dt.date:
     m += 1
     last = (_dt.date(y + (m == 12), m % 12 + 1, 1) - _dt.timedelta(days=1)).day
     return _dt.date(y, m, min(d.day, last))
-
-
-def calendar_frame(spark, dates, name: str):
-    """A small DataFrame of the given dates in column ``name``."""
-    return spark.createDataFrame([(d,) for d in dates], f"{name} date")

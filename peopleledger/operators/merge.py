@@ -72,12 +72,6 @@ def current_rows(stored: DataFrame, op: str, delete_value: str = "D") -> DataFra
     return stored.where(F.col(op) != delete_value)
 
 
-def replace_range(target: DataFrame, source: DataFrame, col: str, start, end) -> DataFrame:
-    """Target rows outside [start, end] plus source rows inside it."""
-    inside = F.col(col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    return target.where(~inside | F.col(col).isNull()).unionByName(source.where(inside))
-
-
 def sync_schema(target: DataFrame, source: DataFrame) -> DataFrame:
     """Reshape ``target`` to ``source``'s columns: new ones as typed NULLs, removed ones dropped, types adopted."""
     tcols = set(target.columns)
