@@ -5,9 +5,12 @@ per class. MinHash bands propose candidates. Their signatures are compared in
 batches, and a pair goes as soon as its similarity is unlikely to reach the
 limit; what survives is verified on the full shingle sets.
 
-Each band's members first meet only its least one. Linked classes then form
-components, and a second pass compares members of different components, in
-blocks, so large groups of copies never turn into all their pairs.
+Each text first meets only the least one that it shares a band with, and
+linked classes form components. Members of different components are then
+compared in blocks: first each verifies only its most similar partners, which
+joins most of what belongs together, and then every likely pair that still
+lies across components. So large groups of copies never turn into all their
+pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ BANDS, BAND_HASHES = 32, 4  # a pair at the limit shares no band with a probabil
 HASHES, BATCH = 256, 32  # signature length, and hashes compared before each decision
 MISS = 1e-3  # a pair is dropped when its chance to reach the limit is below this
 BLOCK_ROWS = 2048  # members of a band that are compared at once
+PARTNERS = 4  # most similar members that each one is verified with before all others
 _CHUNK = 1 << 12
 
 _random = np.random.default_rng(20)
@@ -66,14 +70,14 @@ def _least_matches(limit: float, miss: float) -> list[int]:
 _NEEDED = _least_matches(LIMIT_PERCENT / 100, MISS)
 
 
-def _likely(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Positions of the signature pairs that stay likely through all batches."""
+def _likely(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the signature pairs that stay likely through all batches, and their equal hashes."""
     live, equal = np.arange(len(left)), np.zeros(len(left), np.int64)
     for k, needed in enumerate(_NEEDED):
         part = slice(k * BATCH, (k + 1) * BATCH)
         equal += (left[live, part] == right[live, part]).sum(1)
         live, equal = live[equal >= needed], equal[equal >= needed]
-    return live
+    return live, equal
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
@@ -111,7 +115,7 @@ def _full_sets(df: DataFrame, id_col: str, text_col: str, wanted: DataFrame) ->
 def _likely_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     def prune(batches):
         for batch in batches:
-            live = _likely(_signatures(batch.column("left")), _signatures(batch.column("right")))
+            live, _ = _likely(_signatures(batch.column("left")), _signatures(batch.column("right")))
             yield batch.select(["a", "b"]).take(pa.array(live))
 
     left = signatures.select(F.col("id").alias("a"), F.col("signature").alias("left"))
@@ -147,8 +151,17 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _across(members: DataFrame) -> DataFrame:
-    """Likely pairs of one band's members that lie in different components."""
+def _closest(left: np.ndarray, right: np.ndarray, equal: np.ndarray) -> np.ndarray:
+    """Positions of the pairs that are among the `PARTNERS` most similar ones of either member."""
+    member, pair = np.concatenate((left, right)), np.tile(np.arange(len(left)), 2)
+    order = np.lexsort((-equal[pair], member))
+    member = member[order]
+    rank = np.arange(len(member)) - np.searchsorted(member, member)
+    return np.unique(pair[order[rank < PARTNERS]])
+
+
+def _across(members: DataFrame, signatures: DataFrame, closest: bool) -> DataFrame:
+    """Likely pairs of one band's members that lie in different components: all, or the `closest` of each member."""
 
     def compare(batches):
         for group in _groups(batches, "block"):
@@ -157,17 +170,22 @@ def _across(members: DataFrame) -> DataFrame:
                 continue
             signatures = _signatures(group["signature"])
             before = group["number"][0].as_py() * BAND_HASHES  # a pair counts in the first band it shares
+            found = []
             for i in range(len(ids) - 1):
                 near = 100 * np.minimum(sizes[i + 1 :], sizes[i]) >= LIMIT_PERCENT * np.maximum(sizes[i + 1 :], sizes[i])
                 others = i + 1 + np.flatnonzero(near & (roots[i + 1 :] != roots[i]))  # sets of unlike size share too little
-                live = others[_likely(np.broadcast_to(signatures[i], (len(others), HASHES)), signatures[others])]
+                live, equal = _likely(np.broadcast_to(signatures[i], (len(others), HASHES)), signatures[others])
+                live = others[live]
                 earlier = (signatures[live, :before] == signatures[i, :before]).reshape(len(live), before // BAND_HASHES, BAND_HASHES).all(2).any(1)
-                live = live[~earlier]
-                if len(live):
-                    yield pa.RecordBatch.from_arrays([np.minimum(ids[live], ids[i]), np.maximum(ids[live], ids[i])], names=["a", "b"])
+                found.append(np.stack((np.full(len(live), i), live, equal))[:, ~earlier])
+            left, right, equal = np.concatenate(found, axis=1)
+            if closest:
+                kept = _closest(left, right, equal)
+                left, right = left[kept], right[kept]
+            yield pa.RecordBatch.from_arrays([np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])], names=["a", "b"])
 
     counts = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed = members.join(counts.where("low <> high"), "band").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    mixed = members.join(counts.where("low <> high"), "band").join(signatures, "id").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     blocks = mixed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
     block = F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))
     blocks = blocks.select(block.alias("block"), "number", "id", "root", "n_shingles", "signature").repartition("block").sortWithinPartitions("block")
@@ -203,15 +221,16 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     members = saved(bands.join(shared, "band"), "members")
     sets = saved(_full_sets(df, id_col, text_col, members.select("id").distinct()).dropDuplicates(["id"]), "sets")
 
-    first = members.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
-    first = saved(_likely_pairs(first, signatures), "first_pairs")
-    links = saved(_linked(first, sets), "first_links")
-    roots = connected_components(links, f"{path}/first")
-
-    rooted = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    second = _across(rooted.join(signatures, "id")).join(first, ["a", "b"], "left_anti")
-    links = links.union(_linked(second, sets))
-    roots = connected_components(saved(links, "links"), f"{path}/second")
+    pairs = members.where("id <> least").groupBy(F.col("id").alias("b")).agg(F.min("least").alias("a")).select("a", "b")
+    tried = saved(_likely_pairs(pairs, signatures), "pairs_0")
+    links = saved(_linked(tried, sets), "links_0")
+    roots = connected_components(links, f"{path}/components_0")
+    for step, closest in enumerate((True, False), 1):
+        rooted = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+        pairs = saved(_across(rooted, signatures, closest).join(tried, ["a", "b"], "left_anti"), f"pairs_{step}")
+        tried = tried.union(pairs)
+        links = saved(_linked(pairs, sets), f"links_{step}").union(roots.select("node", "root"))
+        roots = connected_components(links, f"{path}/components_{step}")
 
     grouped = classes.join(roots.withColumnRenamed("node", "id"), "id", "left").select("set_a", "set_b", F.coalesce("root", "id").alias("component_id"))
     # Written first, so that the join can split the rows of one large class.
