@@ -36,9 +36,9 @@ SCRIPTS = {
 @cache
 def _letters() -> tuple[np.ndarray, np.ndarray]:
     """The lower-case form of every code point that is a letter, 0 for others; and its script's number from 1."""
-    chars = [chr(c) for c in range(sys.maxunicode + 1)]
-    lower = np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in chars), np.uint32, len(chars))
-    script = np.zeros(len(chars), np.uint8)
+    size = sys.maxunicode + 1
+    lower = np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in map(chr, range(size))), np.uint32, size)
+    script = np.zeros(size, np.uint8)
     for number, ranges in enumerate(SCRIPTS.values(), 1):
         for first, last in ranges:
             script[first : last + 1] = number
