@@ -1,16 +1,17 @@
-"""Apply a caller's text model to a column in Arrow batches, with a fallback per failed row."""
+"""Structured fields from free text: by a caller's text model, or by known skills and phrases."""
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from .screening import held_skills, years_of_experience
+
 
 def enrich_text(df: DataFrame, key_col: str, text_col: str, fn: Callable[[str], str], schema: StructType | str, fallback: dict) -> DataFrame:
     """Run ``fn`` (text -> JSON text) over ``text_col`` in batches with ``mapInPandas``.
@@ -50,19 +51,31 @@ RESUME_SCHEMA = "skills array<string>, years_experience int, education string"
 RESUME_FALLBACK = {"skills": [], "years_experience": 0, "education": ""}
 
 
-def vocabulary_parser(vocabulary) -> Callable[[str], str]:
-    """A deterministic local resume model: skills by whole phrase, years, and the degree word."""
-    vocab = sorted({v.lower() for v in vocabulary if v})
-    patterns = [(v, re.compile(r"(?<![^\W_])" + re.escape(v) + r"(?![^\W_])")) for v in vocab]
-    years_re = re.compile(r"([0-9]+) +year")
-    degrees = {d: re.compile(rf"\b{d}('?s\b| of | degree)") for d in ("master", "bachelor", "associate")}
-    degrees = {"phd": re.compile(r"\bph\.?d\b")} | degrees
+_DEGREES = {"phd": r"\bph\.?d\b"} | {d: rf"\b{d}('?s\b| of | degree)" for d in ("master", "bachelor", "associate")}
+
+
+def _first_word(text: Column) -> Column:
+    return F.regexp_extract(text, r"[\p{L}\p{N}]+", 0)
 
-    def parse(text: str) -> str:
-        low = text.lower()
-        skills = [v for v, p in patterns if p.search(low)]
-        m = years_re.search(low)
-        degree = next((d for d, p in degrees.items() if p.search(low)), "")
-        return json.dumps({"skills": skills, "years_experience": int(m.group(1)) if m else 0, "education": degree})
 
-    return parse
+def parse_resumes(df: DataFrame, key_col: str, text_col: str, skills: DataFrame) -> DataFrame:
+    """Parse resumes without a model: known skills as whole phrases, years of experience and the highest degree.
+
+    ``skills`` has one column of skill names, of any number. A skill is looked
+    for only in the texts that hold its first word. Output as from
+    ``enrich_text``, where no row fails; ``key_col`` must be unique.
+    """
+    text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
+    known = skills.select(F.lower(skills.columns[0]).alias("skill")).where("skill <> ''").distinct().withColumn("word", _first_word(F.col("skill")))
+    texts = df.select(F.col(key_col), text.alias("text"))
+    # A skill without letters or digits has the empty word, which every text gets too.
+    words = F.array_distinct(F.concat(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+"), F.lit(0)), F.array(F.lit(""))))
+    named = texts.select(key_col, F.explode(words).alias("word")).join(known, "word").groupBy(key_col).agg(F.sort_array(F.collect_set("skill")).alias("named"))
+    degree = F.coalesce(*(F.when(F.regexp_like("text", F.lit(pattern)), d) for d, pattern in _DEGREES.items()), F.lit(""))
+    return texts.join(named, key_col, "left").select(
+        key_col,
+        held_skills(F.coalesce("named", F.array().cast("array<string>")), F.col("text")).alias("skills"),
+        years_of_experience(F.col("text")).alias("years_experience"),
+        degree.alias("education"),
+        F.lit(False).alias("enrich_error"),
+    )

@@ -2,31 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models.warehouse import Warehouse
-from ..operators.enrichment import RESUME_FALLBACK, RESUME_SCHEMA, enrich_text, vocabulary_parser
-
-VOCABULARY_LIMIT = 100_000
-
-
-def job_vocabulary(stg_requisitions: DataFrame) -> list:
-    """Every skill named by any job (a bounded list; checked before it is collected)."""
-    skills = stg_requisitions.select(F.explode(F.array_union("required_skills", "preferred_skills")).alias("s")).distinct()
-    rows = skills.limit(VOCABULARY_LIMIT + 1).collect()
-    if len(rows) > VOCABULARY_LIMIT:
-        raise ValueError("skill vocabulary too large to ship to the workers")
-    return [r["s"] for r in rows]
+from ..operators.enrichment import RESUME_FALLBACK, RESUME_SCHEMA, enrich_text, parse_resumes
 
 
-def resume_enrichment(spark: SparkSession, root: str, model=None) -> DataFrame:
+def resume_enrichment(spark: SparkSession, root: str, model: Callable[[str], str] | None = None) -> DataFrame:
     """Parse every application's resume with ``model`` (text -> JSON); failures get the fallback and a flag.
 
-    Without a model, a deterministic local parser over the jobs' skill
-    vocabulary is used.
+    Without a model, resumes are searched for every skill that any job names.
     """
     w = Warehouse(spark, root)
-    fn = model or vocabulary_parser(job_vocabulary(w.stg_requisitions))
     apps = w.raw("raw_candidates").dropDuplicates(["candidate_id"])
-    return enrich_text(apps, "candidate_id", "resume_text", fn, RESUME_SCHEMA, RESUME_FALLBACK)
+    if model:
+        return enrich_text(apps, "candidate_id", "resume_text", model, RESUME_SCHEMA, RESUME_FALLBACK)
+    skills = w.stg_requisitions.select(F.explode(F.array_union("required_skills", "preferred_skills")).alias("skill"))
+    return parse_resumes(apps, "candidate_id", "resume_text", skills)

@@ -183,8 +183,8 @@ def json_landing_ingest(spark: SparkSession, root: str) -> DataFrame:
     jobs, cands = w.raw("raw_requisitions"), w.raw("raw_candidates")
     landing.write_json_lines(jobs, f"{run}/jobs")
     jobs_back = landing.read_json(spark, f"{run}/jobs", jobs.schema)
-    landing.write_json_array_documents(cands, "requisition_id", f"{run}/candidates")
-    cands_back = landing.read_json_array_documents(spark, f"{run}/candidates", cands.schema)
+    landing.write_json_arrays(cands, "requisition_id", "candidate_id", f"{run}/candidates")
+    cands_back = landing.read_json_arrays(spark, f"{run}/candidates", cands.schema)
     out = None
     for name, src, back in [("raw_requisitions", jobs, jobs_back), ("raw_candidates", cands, cands_back)]:
         diff = back.exceptAll(src).unionByName(src.exceptAll(back))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,29 +50,22 @@ def read_json(spark: SparkSession, path: str, schema: StructType, multi_line: bo
             .option("mode", "FAILFAST").json(path))
 
 
-def write_json_array_documents(df: DataFrame, group_col: str, path: str, max_rows_per_doc: int = 5000) -> None:
-    """Write each ``group_col`` value's rows as multi-line JSON array documents.
+def write_json_arrays(df: DataFrame, group_col: str, order_col: str, path: str) -> None:
+    """Write the rows of each ``group_col`` value as one JSON array, one element per line.
 
-    A group is cut into batches of about ``max_rows_per_doc`` rows by hashing
-    whole rows, so a very large group becomes several documents rather than
-    one array in one task. Each (group, batch) document is written to its own
-    partition folder, so every file holds exactly one JSON array.
+    The first line of an array opens it and its last line closes it, so an
+    array of any length is written as a stream. A file holds many arrays, one
+    after another.
     """
-    c = F.col
-    sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    with_n = df.join(sizes, group_col)
-    batch = F.pmod(F.xxhash64(*[c(x) for x in df.columns]), F.ceil(c("_n") / max_rows_per_doc).cast("long"))
-    rows = with_n.withColumn("_batch", batch).drop("_n")
-    data_cols = [x for x in df.columns]
-    docs = rows.groupBy(c(group_col).alias("_group"), "_batch").agg(
-        F.collect_list(F.to_json(F.struct(*[c(x) for x in data_cols]), JSON_OPTIONS)).alias("_items"))
-    text = docs.select("_group", "_batch", F.concat(F.lit("[\n"), F.array_join("_items", ",\n"), F.lit("\n]")).alias("value"))
-    text.write.mode("overwrite").partitionBy("_group", "_batch").text(path)
-
-
-def read_json_array_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read multi-line JSON array documents; each array element is a row."""
-    return (
-        spark.read.schema(schema).options(**JSON_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
-        .option("recursiveFileLookup", "true").json(path)
-    )
+    order = Window.partitionBy(group_col).orderBy(order_col)
+    rows = df.select(
+        F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("item"),
+        F.lag(F.lit(1)).over(order).isNull().alias("first"), F.lead(F.lit(1)).over(order).isNull().alias("last"))
+    line = F.concat(F.when(F.col("first"), "[").otherwise(""), "item", F.when(F.col("last"), "]").otherwise(","))
+    rows.select(line.alias("value")).write.mode("overwrite").text(path)
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read arrays with one element per line; each element is a row, and long files are split between tasks."""
+    item = F.regexp_replace("value", r"^\[|[,\]]$", "")
+    return spark.read.text(path).select(F.from_json(item, schema, {**JSON_OPTIONS, "mode": "FAILFAST"}).alias("row")).select("row.*")

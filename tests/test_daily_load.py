@@ -1,6 +1,6 @@
 """The daily load reports what the single jobs give, and text models that answer badly are flagged."""
 
-from peopleledger.operators.enrichment import RESUME_FALLBACK, RESUME_SCHEMA, enrich_text, vocabulary_parser
+from peopleledger.operators.enrichment import RESUME_FALLBACK, RESUME_SCHEMA, enrich_text, parse_resumes
 from peopleledger.plans import loading, quality, tables
 from peopleledger.plans.pipeline import daily_refresh
 
@@ -26,8 +26,16 @@ def test_model_output_of_another_type_is_flagged(spark):
     assert got["good"] == (["sql"], 2, "", False)
 
 
-def test_resume_parser_tells_degrees_from_titles():
-    parse = vocabulary_parser(["SQL"])
-    assert '"education": ""' in parse("Scrum master, 3 years of mysql")
-    assert '"education": "master"' in parse("Master's degree; Master of Science")
-    assert '"education": "bachelor"' in parse("Bachelor of Arts")
+def test_resume_parser_finds_whole_skills_and_degrees(spark):
+    # made-up resumes for the test
+    resumes = {
+        "Scrum master, 3 years of mysql": ([], 3, ""),
+        "Master's degree; Master of Science; SQL": (["sql"], 0, "master"),
+        "Bachelor of Arts. Machine  learning": ([], 0, "bachelor"),
+        "machine learning, C++ and sql/C": (["c", "c++", "machine learning", "sql"], 0, ""),
+        "": ([], 0, ""), None: ([], 0, ""),
+    }
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(resumes)], "id int, text string")
+    skills = spark.createDataFrame([("SQL",), ("sql",), ("C++",), ("C",), ("Machine learning",), ("",), (None,)], "name string")
+    got = {r["id"]: tuple(r)[1:] for r in parse_resumes(rows, "id", "text", skills).collect()}
+    assert got == {i: (*expected, False) for i, expected in enumerate(resumes.values())}

@@ -1,12 +1,14 @@
 """Jobs must not lose state or values, and a failed gate must leave nothing written."""
 
 import datetime as dt
+import glob
+import json
 import os
 
 import pytest
 
 from peopleledger.plans.pipeline import run_daily_load
-from peopleledger.sources.landing import read_csv, write_csv
+from peopleledger.sources.landing import read_csv, read_json_arrays, write_csv, write_json_arrays
 from peopleledger.streaming.utilization import make_batch_writer
 from peopleledger.workspace import checkpoint_root
 
@@ -34,6 +36,25 @@ def test_csv_keeps_every_value(spark, odd_root, tmp_path):
         assert expected.exceptAll(back).count() == back.exceptAll(expected).count() == 0
 
 
+def test_each_group_is_one_json_array_of_any_length(spark, tmp_path):
+    # Made-up values with brackets, commas, line breaks and repeats.
+    rows = [("long", i, "x],[\n\u2028,") for i in range(6000)] + [("one", 1, "]")] + [("twice", 7, None)] * 2
+    table = spark.createDataFrame(rows, "g string, i int, t string")
+    write_json_arrays(table, "g", "i", str(tmp_path / "arrays"))
+    back = read_json_arrays(spark, str(tmp_path / "arrays"), table.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    found = {}
+    for file in glob.glob(f"{tmp_path}/arrays/*.txt"):
+        with open(file, encoding="utf-8") as lines:
+            text = lines.read()
+        while text:
+            items, end = json.JSONDecoder().raw_decode(text)
+            text = text[end:].lstrip()
+            assert items[0]["g"] not in found
+            found[items[0]["g"]] = len(items)
+    assert found == {"long": 6000, "one": 1, "twice": 2}
+
+
 def test_failed_gate_leaves_nothing_written(spark, odd_root):
     folder = f"{checkpoint_root(spark).removeprefix('file:')}/daily_refresh"
     before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
