@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import lit_date, month_ends, to_date_value
@@ -70,16 +70,25 @@ def gender_pay_gap(staff: DataFrame) -> DataFrame:
 
 
 def salary_distribution(staff: DataFrame) -> DataFrame:
-    """Exact min, quartiles (linear interpolation) and max per grade band."""
+    """Exact min, quartiles (linear interpolation) and max per grade band.
+
+    Staff are counted per salary first, and quartiles are read off the running
+    totals, so a grade of any size needs no memory for its salaries.
+    """
     c = F.col
-    s = c("salary").cast("double")
-    return staff.where(c("salary").isNotNull()).groupBy("grade_band").agg(
-        F.count(F.lit(1)).alias("headcount"),
-        F.min(s).alias("min_salary"),
-        F.percentile(s, F.lit(0.25)).alias("q1"),
-        F.percentile(s, F.lit(0.5)).alias("median"),
-        F.percentile(s, F.lit(0.75)).alias("q3"),
-        F.max(s).alias("max_salary"),
+    by_grade = Window.partitionBy("grade_band")
+    counts = staff.where(c("salary").isNotNull()).groupBy("grade_band", c("salary").cast("double").alias("s")).agg(F.count(F.lit(1)).alias("n"))
+    placed = counts.select("*", F.sum("n").over(by_grade.orderBy("s")).alias("upto"), F.sum("n").over(by_grade).alias("total"))
+
+    def quantile(share: float) -> Column:
+        place = (c("total") - 1) * F.lit(share)
+        low, high = (F.max(F.when((c("upto") - c("n") <= k) & (k < c("upto")), c("s"))) for k in (F.floor(place), F.ceil(place)))
+        return low + (high - low) * F.max(place - F.floor(place))
+
+    return placed.groupBy("grade_band").agg(
+        F.sum("n").alias("headcount"), F.min("s").alias("min_salary"),
+        quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"),
+        F.max("s").alias("max_salary"),
     )
 
 
