@@ -27,9 +27,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the least id, or one without an id if none has any.
+
+    Ids may repeat or be null, so rows are told apart by a number of their own,
+    which is written because Spark may number them otherwise the next time.
+    """
+    path = new_run_dir(spark, "numbered_documents")
+    write_table(docs.withColumn("__row", F.monotonically_increasing_id()), path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.group_near_duplicates(rows, "__row").join(rows.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
