@@ -22,7 +22,7 @@ def _with_text(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents without words of any language."""
+    """Leave out documents without words, and label those that have no language yet."""
     return language_id.keep_known_languages(docs, language_id.fit_languages(docs))
 
 

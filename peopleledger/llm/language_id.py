@@ -13,6 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,14 +170,21 @@ def label_languages(df: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     return rows.mapInArrow(label, f"`{id_col}` {df.schema[id_col].dataType.simpleString()}, lang_pred string, score double, language_spans {spans}")
 
 
-def keep_known_languages(df: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows whose text has words to tell a language by; columns stay as they are."""
+def keep_known_languages(df: DataFrame, model: LanguageModel, text_col: str = "text", label_col: str = "lang") -> DataFrame:
+    """The rows whose text has words, with a null label replaced by the text's main language.
+
+    A model without languages leaves such labels null. Other columns stay as they are.
+    """
 
     def keep(batches):
         for batch in batches:
             for block in text_blocks(batch, text_col, BLOCK_BYTES):
                 words = Words.of([t or "" for t in block.column(text_col).to_pylist()])
-                yield block.filter(pa.array([lang != UNKNOWN for lang, _, _ in _labels(words, model, SWITCH_PENALTY)], pa.bool_()))
+                if model.languages:
+                    at = block.schema.get_field_index(label_col)
+                    found = pa.array([lang for lang, _, _ in _labels(words, model, SWITCH_PENALTY)], block.schema.field(at).type)
+                    block = block.set_column(at, block.schema.field(at), pc.coalesce(block.column(at), found))
+                yield block.filter(pa.array(words.per_text > 0))
 
     return df.mapInArrow(keep, df.schema)
 

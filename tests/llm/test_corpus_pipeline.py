@@ -18,3 +18,13 @@ def test_one_row_of_each_group_survives_whatever_its_id(spark):
     left = corpus_pipeline.one_of_near_duplicates(spark, _docs(spark, [(*r, "en") for r in rows]), "")
     assert sorted(((r.text, r.doc_id) for r in left.collect()), key=str) == sorted([(a, 7), (b, 7), (c, None), (d, 2)], key=str)
     assert left.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def test_texts_with_words_stay_and_get_a_language(spark):
+    english, german = "the cat and the dog were in the house", "der hund und die katze waren im haus"
+    rows = [(1, english, None), (2, german, None), (3, "12 + 3", None)]
+    found = corpus_pipeline.known_languages(spark, _docs(spark, rows), "").collect()
+    assert sorted((r.doc_id, r.lang) for r in found) == [(1, None), (2, None)]
+    rows += [(4, english, "en"), (5, german, "de")]
+    found = corpus_pipeline.known_languages(spark, _docs(spark, rows), "").collect()
+    assert sorted((r.doc_id, r.lang) for r in found) == [(1, "en"), (2, "de"), (4, "en"), (5, "de")]
