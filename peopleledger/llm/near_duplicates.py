@@ -32,7 +32,7 @@ from peopleledger.workspace import new_run_dir
 LIMIT_PERCENT = 75
 BANDS, BAND_HASHES = 32, 4  # a pair at the limit shares no band with a probability of 5 in a million
 HASHES, BATCH = 256, 32  # signature length, and hashes compared before each decision
-MISS = 1e-3  # a pair is dropped when its chance to reach the limit is below this
+MISS = 1e-6  # a pair is dropped when its chance to reach the limit is below this
 BLOCK_ROWS = 2048  # members of a band that are compared at once
 PARTNERS = 4  # most similar members that each one is verified with before all others
 _CHUNK = 1 << 12

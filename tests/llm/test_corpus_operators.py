@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 
+from math import comb
 import numpy as np
 import pytest
 
@@ -46,6 +47,16 @@ def test_groups_equal_those_of_all_pairs(spark, copies):
 
 def test_components_of_chains_and_loops(spark, tmp_path):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (95, 100), (7, 7)]
+def test_pairs_at_the_limit_are_hardly_ever_dropped():
+    chances, dropped = np.ones(1), 0.0  # of each number of equal hashes, with independent ones
+    batch = [comb(near_duplicates.BATCH, k) * 0.75**k * 0.25 ** (near_duplicates.BATCH - k) for k in range(near_duplicates.BATCH + 1)]
+    for needed in near_duplicates._NEEDED:
+        chances = np.convolve(chances, batch)
+        dropped += chances[:needed].sum()
+        chances[:needed] = 0
+    assert dropped < 1e-5
+
+
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), f"file://{tmp_path}")
     assert dict(found.collect()) == {**{i: 0 for i in range(1, 41)}, 95: 90, 100: 90}
 
