@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -136,9 +138,11 @@ def _digits(spelled: str) -> str:
 
 
 def private_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """Plain spans, and those with the disguised ones that overlap none of them; by kind, then start."""
+    """Plain spans, and those with the disguised ones that reach beyond each of them; by kind, then start."""
     plain = plain_spans(text)
-    added = [s for s in disguised_spans(text) if not any(s[1] < end and start < s[2] for _, start, end in plain)]
+    starts = sorted(start for _, start, _ in plain)
+    reach = [0, *accumulate((end for _, _, end in sorted(plain, key=lambda s: s[1])), max)]  # furthest end of the first spans
+    added = [s for s in disguised_spans(text) if s[2] > reach[bisect_right(starts, s[1])]]
     return plain, sorted(plain + added, key=lambda s: (KINDS.index(s[0]), s[1])) if added else plain
 
 

@@ -69,6 +69,14 @@ def test_disguised_identifiers_map_to_the_source(hidden):  # made-up addresses
 
 
 def test_ordinary_prose_has_no_disguised_identifiers(spark):
+@pytest.mark.parametrize("hidden", ["jаne@example.org", "jane@example.cоm"])
+def test_addresses_disguised_in_part_are_found_and_masked_whole(spark, hidden):  # made-up addresses with a Cyrillic letter
+    plain, spans = private_data.private_spans(f"ask {hidden} now")
+    assert ("email", 4, 4 + len(hidden)) in spans and set(plain) < set(spans)
+    masked = private_data.mask_private_data(spark.createDataFrame([(f"ask {hidden} now",)], "text string"))
+    assert masked.first().text == "ask [email] now"
+
+
     text = "Look at this dot plot. We met at home (at noon). One two, and three."
     assert private_data.private_spans(text) == ([], [])
     masked = private_data.mask_private_data(spark.createDataFrame([("to a@b.cd", 1), (None, 2)], "text string, spans int"))
