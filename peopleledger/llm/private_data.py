@@ -48,6 +48,7 @@ _ADDRESS = re.compile(
     re.IGNORECASE,
 )
 _SIGNS = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.IGNORECASE)
+_DIGIT_DOT = re.compile(rf"(?<=[0-9]){_DOT}(?=[0-9])", re.IGNORECASE)
 _DISGUISE = re.compile(r"dot|[(\[{<]\s*[.@a]", re.IGNORECASE)
 
 
@@ -128,6 +129,7 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
                 continue
             edits += [(m.start(), m.end(), "@" if m["at"] else ".") for m in _SIGNS.finditer(tape.text, *address.span())]
         tape.rewrite(edits)
+        tape.rewrite([(m.start(), m.end(), ".") for m in _DIGIT_DOT.finditer(tape.text)])
     if tape.text is text:
         return []
     return [(kind, tape.starts[start], tape.ends[end - 1]) for kind, start, end in plain_spans(tape.text)]

@@ -62,7 +62,7 @@ def test_plain_identifiers_follow_their_patterns():
     assert found == {"email": "a.b@c.de", "ip": "10.0.0.25", "card": "4111 1111 1111 1111", "phone": "+44 (20) 7946-0958"}
 
 
-@pytest.mark.parametrize("hidden", ["jane (at) example (dot) org", "jane at example dot org", "jаne@exаmple.org", "+４４２０７９４６０９５８"])
+@pytest.mark.parametrize("hidden", ["jane (at) example (dot) org", "jane at example dot org", "jаne@exаmple.org", "+４４２０７９４６０９５８", "192[.]168[.]1[.]10", "192 dot 168 dot 1 dot 10"])
 def test_disguised_identifiers_map_to_the_source(hidden):  # made-up addresses
     _, spans = private_data.private_spans(f"ask {hidden} now")
     assert [(start, end) for _, start, end in spans] == [(4, 4 + len(hidden))]
