@@ -55,13 +55,16 @@ def _tokenizer(file: str) -> tuple[WordCache, int]:
 
     The tokenizer must drop white space, lower-case its text and split it by a
     pattern. Words of Latin letters are split here by that pattern, so that a
-    word is not encoded again for each mark around it; others go whole.
+    word is not encoded again for each mark around it; others go whole, as do
+    words that contain one of the tokenizer's added tokens.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
     tokenizer = Tokenizer.from_file(file)
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
     pattern = regex.compile(json.loads(tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
+    added = regex.compile("|".join(regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)", regex.IGNORECASE)
+
     def encode_parts(parts: list[str]) -> list[bytes]:
         found = []
         for at in range(0, len(parts), 4096):
@@ -72,7 +75,7 @@ def _tokenizer(file: str) -> tuple[WordCache, int]:
     parts = WordCache(encode_parts)
 
     def encode_words(words: list[str]) -> list[bytes]:
-        return parts.encode(pattern.findall(word.lower()) if max(word, default="") < _LATIN_END else [word] for word in words)
+        return parts.encode(pattern.findall(word.lower()) if max(word, default="") < _LATIN_END and not added.search(word) else [word] for word in words)
 
     return WordCache(encode_words), width
 

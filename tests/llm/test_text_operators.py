@@ -17,7 +17,7 @@ from peopleledger.llm.perfect_hash import PerfectHash
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made-up texts with odd characters, spaces and repeats.
-TEXTS = [None, "", " ", "  a  b\n c\t▁ x ﬁ é \x00𝕏 <s>", "a" * 300, "abab" * 90, "=-" * 70, "日本語 テキスト", "Don't stop, we'll see.", "word " * 2000]
+TEXTS = [None, "", " ", "  a  b\n c\t▁ x ﬁ é \x00𝕏 <s>", "a" * 300, "abab" * 90, "=-" * 70, "日本語 テキスト", "Don't stop, we'll see.", "A<|endoftext|>b, <|startoftext|> <|EndOfText|>", "word " * 2000]
 SCHEMA = "doc_id bigint, text string, n_tokens string"
 
 
