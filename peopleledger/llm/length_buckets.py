@@ -7,6 +7,8 @@ many rows as fit the token budget.
 
 from __future__ import annotations
 
+from collections import deque
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,32 +18,45 @@ from peopleledger.workspace import new_run_dir
 
 BUCKETS = 12
 BATCH_TOKENS = 1 << 16
-EXACT_BITS = 7  # lengths are counted to so many leading bits
 PART_ROWS = 5_000  # rows of a bucket that are numbered together
 
 
-def bucket_limits(longest: np.ndarray, rows: np.ndarray, buckets: int) -> list[int]:
+def bucket_limits(lengths: np.ndarray, rows: np.ndarray, buckets: int) -> list[int]:
     """The limits of at most `buckets` buckets with the least total padding.
 
-    `longest` has the greatest length in each bin of the histogram, ascending,
-    and `rows` how many lengths fall into it.
+    `lengths` has the distinct lengths, ascending, and `rows` how many rows have
+    each. A bucket from `start` on costs a linear function of its limit, and
+    limits ascend, so the functions that can still be least form a queue: the
+    time is linear in the number of lengths.
     """
-    before = np.concatenate(([0], np.cumsum(rows)))
-    cost = np.concatenate(([0.0], np.full(len(rows), np.inf)))  # tokens with padding, of the first bins
-    cuts = []
-    for _ in range(min(buckets, len(rows))):
-        options = (cost[: end + 1] + longest[end] * (before[end + 1] - before[: end + 1]) for end in range(len(rows)))
-        best = [(int(o.argmin()), float(o.min())) for o in options]
-        cuts.append([0, *(start for start, _ in best)])
-        cost = np.concatenate(([0.0], [value for _, value in best]))
-    limits, end = [], len(rows)
+    sizes, before = lengths.tolist(), [0, *np.cumsum(rows).tolist()]
+    cost = [0, *(size * n for size, n in zip(sizes, before[1:]))]  # tokens with padding, of the first lengths
+    cuts = [[0] * len(cost)]
+    for _ in range(1, min(buckets, len(sizes))):
+        queue, best, starts = deque(), [0], [0]
+        for start, size in enumerate(sizes):
+            while len(queue) > 1 and _never_least(queue[-2], queue[-1], (before[start], cost[start])):
+                queue.pop()
+            queue.append((before[start], cost[start], start))
+            while len(queue) > 1 and queue[0][1] - queue[0][0] * size > queue[1][1] - queue[1][0] * size:
+                queue.popleft()
+            best.append(queue[0][1] + size * (before[start + 1] - queue[0][0]))
+            starts.append(queue[0][2])
+        cost = best
+        cuts.append(starts)
+    limits, end = [], len(sizes)
     for starts in reversed(cuts):
         if end:
-            limits.append(int(longest[end - 1]))
+            limits.append(sizes[end - 1])
             end = starts[end]
     return limits[::-1]
 
 
+def _never_least(a: tuple, b: tuple, c: tuple) -> bool:
+    """Whether the line b is nowhere below both a and c; lines have a fall, ascending from a to c, and a height."""
+    return (b[1] - a[1]) * (c[0] - a[0]) >= (c[1] - a[1]) * (b[0] - a[0])
+
+
 def pack_batches(df: DataFrame, length_col: str, id_col: str = "doc_id", buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """Place every row in a batch of its length bucket.
 
@@ -55,10 +70,9 @@ def pack_batches(df: DataFrame, length_col: str, id_col: str = "doc_id", buckets
     write_table(rows, path)
     rows = df.sparkSession.read.parquet(path)
 
-    unread = F.greatest(F.length(F.bin(length_col)) - EXACT_BITS, F.lit(0))
-    bins = rows.groupBy(unread.alias("unread"), F.expr(f"shiftright(`{length_col}`, greatest(length(bin(`{length_col}`)) - {EXACT_BITS}, 0))").alias("leading"))
-    counts = bins.agg(F.max(length_col).alias("longest"), F.count("*").alias("rows")).orderBy("longest").toArrow()
-    limits = bucket_limits(counts["longest"].to_numpy(), counts["rows"].to_numpy(), buckets) or [0]
+    # Few rows for the driver: n distinct lengths take a corpus of n * n / 2 tokens at least.
+    counts = rows.groupBy(F.col(length_col).alias("length")).agg(F.count("*").alias("rows")).orderBy("length").toArrow()
+    limits = bucket_limits(counts["length"].to_numpy(), counts["rows"].to_numpy(), buckets) or [0]
 
     table = F.array(*map(F.lit, limits))
     parts = max(1, -(-int(sum(counts["rows"].to_pylist())) // PART_ROWS))

@@ -104,6 +104,7 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def padded_batches(spark: SparkSession, root: str) -> DataFrame:
-    """A training batch of a model that reads bytes for every document, with documents of like length together."""
-    sizes = _table(spark, root, "documents").select("doc_id", F.octet_length("text").cast("bigint").alias("n_tokens"))
-    return length_buckets.pack_batches(sizes, "n_tokens", "doc_id", batch_tokens=1 << 18)
+    """A training batch for every document, with documents of like numbers of tokens together."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    sizes = token_store.with_token_counts(documents, _tokenizer("word_bpe_49k.json")).drop("text")
+    return length_buckets.pack_batches(sizes, "n_tokens")

@@ -1,14 +1,16 @@
 """Operators that compare or arrange the rows of a corpus, against brute force."""
 
 import itertools
+import os
 import random
 from collections import Counter
-
 from math import comb
+
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from peopleledger.llm import length_buckets, near_duplicates, repeated_passages, vector_search
+from peopleledger.llm import length_buckets, near_duplicates, queries, repeated_passages, vector_search
 from peopleledger.llm.components import connected_components
 
 
@@ -45,8 +47,6 @@ def test_groups_equal_those_of_all_pairs(spark, copies):
     assert near_duplicates.group_near_duplicates(rows.where("false")).count() == 0
 
 
-def test_components_of_chains_and_loops(spark, tmp_path):
-    links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (95, 100), (7, 7)]
 def test_pairs_at_the_limit_are_hardly_ever_dropped():
     chances, dropped = np.ones(1), 0.0  # of each number of equal hashes, with independent ones
     batch = [comb(near_duplicates.BATCH, k) * 0.75**k * 0.25 ** (near_duplicates.BATCH - k) for k in range(near_duplicates.BATCH + 1)]
@@ -57,6 +57,8 @@ def test_pairs_at_the_limit_are_hardly_ever_dropped():
     assert dropped < 1e-5
 
 
+def test_components_of_chains_and_loops(spark, tmp_path):
+    links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (95, 100), (7, 7)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), f"file://{tmp_path}")
     assert dict(found.collect()) == {**{i: 0 for i in range(1, 41)}, 95: 90, 100: 90}
 
@@ -100,6 +102,19 @@ def test_bucket_limits_waste_least():
     assert padded(length_buckets.bucket_limits(longest, rows, 3)) == min(padded((*c, 50)) for c in itertools.combinations(longest[:-1], 2))
 
 
+def test_lengths_that_differ_little_get_their_own_buckets(spark):
+    rows = spark.createDataFrame([(i, 1000 + 7 * (i % 2)) for i in range(20)], "doc_id int, n int")
+    assert {(r.n, r.padded_length) for r in length_buckets.pack_batches(rows, "n", buckets=2).collect()} == {(1000, 1000), (1007, 1007)}
+
+
+def test_batches_follow_token_counts(spark, tmp_path):
+    texts = [None, "", "One word", "unbelievably long words, " * 9]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"file://{tmp_path}/documents.parquet")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = {r.doc_id: r.n_tokens for r in queries.padded_batches(spark, f"file://{tmp_path}").collect()}
+    assert found == {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
 def test_every_row_has_a_place_in_a_batch(spark):
     sizes = [None, 0, 1, 1, 5, 900, 7_000, *range(10, 300, 3)]
     rows = spark.createDataFrame([(i, n, 0) for i, n in enumerate(sizes)], "doc_id int, n int, batch int")
