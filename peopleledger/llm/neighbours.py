@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from math import isqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_ROWS = 1000
+MOST_RANGES = 10_000
+
+
+def even_ranges(df: DataFrame, id_col: str, rows: int) -> Column:
+    """The number of each id's range, ascending with the ids; ranges hold about `BUCKET_ROWS` of the `rows` rows, however ids are spread."""
+    ranges = min(MOST_RANGES, rows // BUCKET_ROWS + 1)
+    shares = [i / ranges for i in range(1, ranges)]
+    limits = sorted(set(df.agg(F.percentile_approx(id_col, shares, 4 * ranges)).first()[0] or [])) if shares else []
+    # An id is looked up among the first limits of blocks, and then in its block.
+    size = isqrt(len(limits)) + 1
+    blocks = [limits[at : at + size] for at in range(0, len(limits), size)] or [[]]
+
+    def passed(table: Column) -> Column:
+        return F.size(F.filter(table, lambda limit: limit <= F.col(id_col)))
+
+    block = passed(F.from_json(F.lit(json.dumps([b[0] for b in blocks if b])), "array<bigint>"))
+    inside = passed(F.get(F.from_json(F.lit(json.dumps(blocks)), "array<array<bigint>>"), F.greatest(block - 1, F.lit(0))))
+    return F.when(F.col(id_col).isNotNull(), F.greatest(block - 1, F.lit(0)) * size + inside)
 
 
 def with_next(df: DataFrame, id_col: str, columns: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -18,10 +38,8 @@ def with_next(df: DataFrame, id_col: str, columns: Sequence[str], derive: Callab
     through a table with one row per range. Rows with a null id have no next
     row; rows that share an id follow each other in the order of `columns`.
     """
-    span = df.agg(F.min(id_col).alias("low"), F.max(id_col).alias("high"), F.count(id_col).alias("rows")).first()
-    low = span["low"] or 0
-    width = max(1, ((span["high"] or 0) - low + 1) * BUCKET_ROWS // max(1, span["rows"]))
-    bucket = F.floor((F.col(id_col) - F.lit(low)) / F.lit(width))
+    span = df.agg(F.max(id_col).alias("high"), F.count(id_col).alias("rows")).first()
+    bucket = even_ranges(df, id_col, span["rows"])
 
     ranges = df.where(F.col(id_col).isNotNull()).groupBy(bucket.alias("__range")).agg(F.max(id_col).alias(id_col))
     follower = F.coalesce(F.lag(id_col).over(Window.orderBy("__range")), F.lit(span["high"]))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from peopleledger.llm import language_id, main_text, order_minhash, page_tree, piece_codec, private_data, token_store
-from peopleledger.llm.neighbours import with_next
+from peopleledger.llm.neighbours import BUCKET_ROWS, even_ranges, with_next
 from peopleledger.llm.perfect_hash import PerfectHash
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -68,7 +69,6 @@ def test_disguised_identifiers_map_to_the_source(hidden):  # made-up addresses
     assert [(start, end) for _, start, end in spans] == [(4, 4 + len(hidden))]
 
 
-def test_ordinary_prose_has_no_disguised_identifiers(spark):
 @pytest.mark.parametrize("hidden", ["jаne@example.org", "jane@example.cоm"])
 def test_addresses_disguised_in_part_are_found_and_masked_whole(spark, hidden):  # made-up addresses with a Cyrillic letter
     plain, spans = private_data.private_spans(f"ask {hidden} now")
@@ -77,6 +77,7 @@ def test_addresses_disguised_in_part_are_found_and_masked_whole(spark, hidden):
     assert masked.first().text == "ask [email] now"
 
 
+def test_ordinary_prose_has_no_disguised_identifiers(spark):
     text = "Look at this dot plot. We met at home (at noon). One two, and three."
     assert private_data.private_spans(text) == ([], [])
     masked = private_data.mask_private_data(spark.createDataFrame([("to a@b.cd", 1), (None, 2)], "text string, spans int"))
@@ -124,3 +125,11 @@ def test_each_row_is_followed_by_the_next_smaller_id(spark):
     ids = sorted(values, reverse=True)
     assert found == {a: values[b] for a, b in zip(ids, ids[1:] + ids[:1])}
     assert re.fullmatch("[0-9a-f]{32}", found[0])
+
+
+def test_ranges_of_uneven_ids_hold_like_numbers_of_rows(spark):
+    ids = [*range(20_000), *(10**6 + i**3 for i in range(1, 5000)), 2**62]
+    rows = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    found = rows.select("id", even_ranges(rows, "id", len(ids)).alias("n")).orderBy("id").collect()
+    assert [r.n for r in found] == sorted(r.n for r in found)
+    assert max(Counter(r.n for r in found).values()) < 2 * BUCKET_ROWS
