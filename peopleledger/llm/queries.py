@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peopleledger.llm import language_id, length_buckets, main_text, near_duplicates, neighbours, order_minhash, piece_codec, private_data, repeated_passages, token_store, vector_search
+from peopleledger.llm import language_id, length_buckets, license_notices, main_text, near_duplicates, neighbours, order_minhash, piece_codec, private_data, repeated_passages, token_store, vector_search
 from peopleledger.workspace import new_run_dir
 
 
@@ -108,3 +108,19 @@ def padded_batches(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents").select("doc_id", "text")
     sizes = token_store.with_token_counts(documents, _tokenizer("word_bpe_49k.json")).drop("text")
     return length_buckets.pack_batches(sizes, "n_tokens")
+
+
+def licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that every document names or gives notice of."""
+    found = license_notices.find_license_notices(_table(spark, root, "documents").select("doc_id", "text"))
+    starts = F.transform("named", lambda n: n["start"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda n: n["label"]))), ",")
+
+    every = F.concat("named", "notices")
+    return found.select(
+        "doc_id", "n_words", F.size("named").cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(F.col("named")).alias("base_labels"), labels(every).alias("labels"),
+        F.coalesce(F.array_max(F.transform(every, lambda n: n["share"])), F.lit(0.0)).alias("score"),
+    )
