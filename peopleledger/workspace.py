@@ -32,6 +32,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_made: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh path for one run of ``job`` under the shared folder; Spark's writers create it."""
-    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def clear_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove all tables under a path that ``new_run_dir`` gave this process, once nothing reads them any more.
+
+    Spark drops what a folder holds before it overwrites it, on every file
+    system it can write to, so an empty table takes the place of the others.
+    """
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    spark.range(0).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    _made.remove(path)
