@@ -36,4 +36,6 @@ def connected_components(links: DataFrame, path: str) -> DataFrame:
         if state == before:
             break
         before = state
+    else:
+        raise RuntimeError("links did not settle into components")
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

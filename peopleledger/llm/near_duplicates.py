@@ -9,7 +9,8 @@ Each text first meets only the least one that it shares a band with, and
 linked classes form components. Members of different components are then
 compared in blocks: first each verifies only its most similar partners, which
 joins most of what belongs together, and then every likely pair that still
-lies across components. So large groups of copies never turn into all their
+lies across components. Each block verifies its pairs on its members' full
+sets, which it gets once. So large groups of copies never turn into all their
 pairs.
 """
 
@@ -27,13 +28,14 @@ from peopleledger.llm.arrow_text import text_blocks, text_bytes
 from peopleledger.llm.components import connected_components
 from peopleledger.llm.shingles import mix, shingle_sets
 from peopleledger.sources.storage import write_table
-from peopleledger.workspace import new_run_dir
+from peopleledger.workspace import clear_run_dir, new_run_dir
 
 LIMIT_PERCENT = 75
 BANDS, BAND_HASHES = 32, 4  # a pair at the limit shares no band with a probability of 5 in a million
 HASHES, BATCH = 256, 32  # signature length, and hashes compared before each decision
 MISS = 1e-6  # a pair is dropped when its chance to reach the limit is below this
 BLOCK_ROWS = 2048  # members of a band that are compared at once
+BLOCK_SHINGLES = 1 << 22  # and their shingles
 PARTNERS = 4  # most similar members that each one is verified with before all others
 _CHUNK = 1 << 12
 
@@ -124,7 +126,7 @@ def _likely_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets share enough."""
+    """The pairs whose full sets share enough, for at most one pair per text."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -161,7 +163,10 @@ def _closest(left: np.ndarray, right: np.ndarray, equal: np.ndarray) -> np.ndarr
 
 
 def _across(members: DataFrame, signatures: DataFrame, closest: bool) -> DataFrame:
-    """Likely pairs of one band's members that lie in different components: all, or the `closest` of each member."""
+    """Likely partners of one band's members in other components: all, or the `closest` of each member.
+
+    Returns one row per block and member that has partners there or is one.
+    """
 
     def compare(batches):
         for group in _groups(batches, "block"):
@@ -181,15 +186,56 @@ def _across(members: DataFrame, signatures: DataFrame, closest: bool) -> DataFra
             left, right, equal = np.concatenate(found, axis=1)
             if closest:
                 kept = _closest(left, right, equal)
-                left, right = left[kept], right[kept]
-            yield pa.RecordBatch.from_arrays([np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])], names=["a", "b"])
-
-    counts = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed = members.join(counts.where("low <> high"), "band").join(signatures, "id").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+                left, right, equal = left[kept], right[kept], equal[kept]
+            order = np.lexsort((-equal, left))
+            left, right = left[order], right[order]
+            involved = np.unique(np.concatenate((left, right)))
+            offsets = np.append(np.searchsorted(left, involved), len(left)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(involved), group["block"][0].as_py())), pa.array(ids[involved]), pa.array(roots[involved]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[right]))],
+                names=["block", "id", "root", "partners"],
+            )
+
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    counts = members.groupBy("band").agg(parts.alias("parts"), F.min("root").alias("low"), F.max("root").alias("high"))
+    mixed = members.join(counts.where("low <> high"), "band").join(signatures.drop("n_shingles"), "id").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     blocks = mixed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
     block = F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))
     blocks = blocks.select(block.alias("block"), "number", "id", "root", "n_shingles", "signature").repartition("block").sortWithinPartitions("block")
-    return blocks.mapInArrow(compare, "a bigint, b bigint").distinct()
+    return blocks.mapInArrow(compare, "block bigint, id bigint, root bigint, partners array<bigint>")
+
+
+def _linked_in_blocks(partners: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join the components of each block's members, verified on full sets.
+
+    A block gets each member's set once, however many partners it has, and
+    leaves out pairs whose components it has already joined.
+    """
+
+    def verify(batches):
+        for group in _groups(batches, "block"):
+            ids, roots = group["id"].to_pylist(), group["root"].to_pylist()
+            sets = {i: s.values.to_numpy().view(np.uint64) for i, s in zip(ids, group["shingles"])}
+            root_of, above, links = dict(zip(ids, roots)), {r: r for r in roots}, []
+
+            def top(node: int) -> int:
+                while above[node] != node:
+                    above[node] = node = above[above[node]]
+                return node
+
+            for a, partners in zip(ids, group["partners"].to_pylist()):
+                for b in partners:
+                    here, there = top(root_of[a]), top(root_of[b])
+                    if here != there:
+                        few, many = sorted((sets[a], sets[b]), key=len)
+                        shared = int((many[np.minimum(many.searchsorted(few), len(many) - 1)] == few).sum())
+                        if 100 * shared >= LIMIT_PERCENT * (len(few) + len(many) - shared):
+                            above[here] = there
+                            links.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    rows = partners.join(sets, "id").select("block", "id", "root", "partners", "shingles").repartition("block").sortWithinPartitions("block")
+    return rows.mapInArrow(verify, "a bigint, b bigint")
 
 
 def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -216,20 +262,18 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
 
     width = 2 * BAND_HASHES
     band = F.posexplode(F.array(*(F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS))))
-    bands = signatures.select("id", band.alias("number", "band"))
+    bands = signatures.select("id", "n_shingles", band.alias("number", "band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = saved(bands.join(shared, "band"), "members")
     sets = saved(_full_sets(df, id_col, text_col, members.select("id").distinct()).dropDuplicates(["id"]), "sets")
 
     pairs = members.where("id <> least").groupBy(F.col("id").alias("b")).agg(F.min("least").alias("a")).select("a", "b")
-    tried = saved(_likely_pairs(pairs, signatures), "pairs_0")
-    links = saved(_linked(tried, sets), "links_0")
+    links = saved(_linked(_likely_pairs(pairs, signatures), sets), "links_0")
     roots = connected_components(links, f"{path}/components_0")
     for step, closest in enumerate((True, False), 1):
         rooted = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-        pairs = saved(_across(rooted, signatures, closest).join(tried, ["a", "b"], "left_anti"), f"pairs_{step}")
-        tried = tried.union(pairs)
-        links = saved(_linked(pairs, sets), f"links_{step}").union(roots.select("node", "root"))
+        partners = saved(_across(rooted, signatures, closest), f"partners_{step}")
+        links = saved(_linked_in_blocks(partners, sets), f"links_{step}").union(roots.select("node", "root"))
         roots = connected_components(links, f"{path}/components_{step}")
 
     grouped = classes.join(roots.withColumnRenamed("node", "id"), "id", "left").select("set_a", "set_b", F.coalesce("root", "id").alias("component_id"))
@@ -238,4 +282,7 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = sketches.drop("signature").join(grouped, ["set_a", "set_b"], "left")
     component = F.when(F.col("id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")))
     rows = rows.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))
-    return rows.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
+    result = new_run_dir(spark, "near_duplicate_groups")
+    write_table(rows.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))), result)
+    clear_run_dir(spark, path)
+    return spark.read.parquet(result)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from peopleledger.llm.arrow_text import text_blocks, text_bytes
 from peopleledger.llm.shingles import mix
 from peopleledger.sources.storage import write_table
-from peopleledger.workspace import new_run_dir
+from peopleledger.workspace import clear_run_dir, new_run_dir
 
 LENGTH = 200
 GRAM = 50
@@ -194,17 +194,20 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
     removed runs), then the columns named in `carry`. A null text counts as empty. Repeated rows are copies of each
     other, so their long texts go from all of them.
     """
-    path = new_run_dir(df.sparkSession, "repeated_passages")
+    spark = df.sparkSession
+    path, firsts, result = (new_run_dir(spark, name) for name in ("repeated_passages", "runs_of_all_texts", "repeated_spans"))
 
     def saved(level: str, rows: DataFrame, name: str) -> DataFrame:
-        write_table(rows, f"{path}/{level}/{name}")
-        return df.sparkSession.read.parquet(f"{path}/{level}/{name}")
+        at = firsts if (level, name) == ("texts", "runs") else f"{path}/{level}/{name}"
+        write_table(rows, at)
+        return spark.read.parquet(at)
 
     carried = F.struct(F.lit(0).alias("__none"), *carry).alias("carried")
     texts = df.select(F.col(id_col).cast("bigint").alias("id"), F.hash(text_col).alias("mark"), F.col(text_col).alias("text"), carried)
     texts = texts.fillna({"id": _NO_ID})
     again, mixed = _settle(texts.select(*_KEY, "text").mapInArrow(_first_runs, _RUN), partial(saved, "texts"))
     found = [again]
+    clear_run_dir(spark, firsts)  # the largest table; what occurs twice has been copied from it
     wanted = mixed.groupBy(_KEY).agg(F.collect_list(F.struct("at", "n", "anchor")).alias("runs"))
     run_texts = f"{_RUN.split(', bucket')[0]}, bytes binary"
     open_runs = texts.join(wanted, _KEY).select(*_KEY, "text", "runs").mapInArrow(_texts_of_runs, run_texts)
@@ -214,7 +217,9 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
         again, mixed = _settle(parts.mapInArrow(_cut(step), _RUN), partial(saved, f"parts_{step}"))
         found.append(again)
         parts = mixed.join(open_runs.select(*_KEY, "run", "bytes"), [*_KEY, "run"])
-    spans = reduce(DataFrame.union, found).groupBy(_KEY).agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+    write_table(reduce(DataFrame.union, found).groupBy(_KEY).agg(F.collect_list(F.struct("at", "n")).alias("runs")), result)
+    clear_run_dir(spark, path)
+    spans = spark.read.parquet(result)
     rows = texts.join(spans, _KEY, "left").select("id", "text", "runs", "carried")
     kind = rows.schema["carried"].dataType.simpleString()
     cut = rows.mapInArrow(_remove, f"id bigint, kept binary, n_removed bigint, n_spans bigint, carried {kind}, kept_text string")

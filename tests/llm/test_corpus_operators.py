@@ -33,7 +33,9 @@ def copies():
     return texts
 
 
-def test_groups_equal_those_of_all_pairs(spark, copies):
+@pytest.mark.parametrize("block_rows", [near_duplicates.BLOCK_ROWS, 3])
+def test_groups_equal_those_of_all_pairs(spark, copies, monkeypatch, block_rows):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block_rows)
     sets = [_shingles(t) for t in copies]
     group = list(range(len(sets)))
     for a, b in itertools.combinations(range(len(sets)), 2):
