@@ -110,7 +110,8 @@ def _full_sets(df: DataFrame, id_col: str, text_col: str, wanted: DataFrame) ->
                 values = pa.array(np.concatenate(sets).view(np.int64))
                 yield pa.RecordBatch.from_arrays([block.column("id"), pa.ListArray.from_arrays(pa.array(ends), values)], names=["id", "shingles"])
 
-    rows = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).join(wanted, "id")
+    # One row per id, while the join still has them together.
+    rows = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).join(wanted, "id").dropDuplicates(["id"])
     return rows.mapInArrow(full, "id bigint, shingles array<bigint>")
 
 
@@ -125,13 +126,14 @@ def _likely_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(prune, "a bigint, b bigint")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets share enough, for at most one pair per text."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - F.col("shared")
-    return pairs.join(left, "a").join(right, "b").withColumn("shared", shared).where(100 * F.col("shared") >= LIMIT_PERCENT * union).select("a", "b")
+def _stars(pairs: DataFrame) -> DataFrame:
+    """Blocks of texts `b` that are each compared with one text `a`; a long row of them is cut into several blocks."""
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
+    rays = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
+    block = F.xxhash64("a", "part").alias("block")
+    rays = rays.select(block, F.col("b").alias("id"), F.col("b").alias("root"), F.array("a").alias("partners"))
+    centres = parts.select("a", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+    return rays.union(centres.select(block, F.col("a").alias("id"), F.col("a").alias("root"), F.array().cast("array<bigint>").alias("partners")))
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -265,10 +267,10 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     bands = signatures.select("id", "n_shingles", band.alias("number", "band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = saved(bands.join(shared, "band"), "members")
-    sets = saved(_full_sets(df, id_col, text_col, members.select("id").distinct()).dropDuplicates(["id"]), "sets")
+    sets = saved(_full_sets(df, id_col, text_col, members.select("id").distinct()), "sets")
 
     pairs = members.where("id <> least").groupBy(F.col("id").alias("b")).agg(F.min("least").alias("a")).select("a", "b")
-    links = saved(_linked(_likely_pairs(pairs, signatures), sets), "links_0")
+    links = saved(_linked_in_blocks(_stars(saved(_likely_pairs(pairs, signatures), "pairs")), sets), "links_0")
     roots = connected_components(links, f"{path}/components_0")
     for step, closest in enumerate((True, False), 1):
         rooted = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))

@@ -13,7 +13,7 @@ import json
 import os
 import zlib
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -28,10 +28,10 @@ from tokenizers import Tokenizer
 from peopleledger.llm.arrow_text import text_blocks
 from peopleledger.llm.perfect_hash import PerfectHash
 from peopleledger.llm.shingles import mix
-from peopleledger.llm.word_cache import WordCache
 from peopleledger.sources.storage import write_table
 
 SHARD_TOKENS = 1 << 20
+WORDS_KEPT = 500_000  # words and parts of words whose ids one Python worker remembers
 _LATIN_END = "\u0250"
 _CODES = {2: "H", 4: "I"}  # array types by width
 
@@ -49,35 +49,83 @@ SHARD_COLUMNS = (
 )
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(file: str) -> tuple[WordCache, int]:
-    """A word cache over a tokenizer, and the bytes an id needs.
+class WordEncoder:
+    """Ids of whole texts, joined from the ids of their words, which are remembered.
 
     The tokenizer must drop white space, lower-case its text and split it by a
     pattern. Words of Latin letters are split here by that pattern, so that a
     word is not encoded again for each mark around it; others go whole, as do
     words that contain one of the tokenizer's added tokens.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-    tokenizer = Tokenizer.from_file(file)
-    width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
-    pattern = regex.compile(json.loads(tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-
-    added = regex.compile("|".join(regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)", regex.IGNORECASE)
 
-    def encode_parts(parts: list[str]) -> list[bytes]:
-        found = []
-        for at in range(0, len(parts), 4096):
-            encoded = tokenizer.encode_batch_fast(parts[at : at + 4096], add_special_tokens=False)
-            found += [array(_CODES[width], e.ids).tobytes() for e in encoded]
-        return found
+    Words are kept in two generations. When the younger is full it becomes the
+    older, whose words are dropped unless they turn up again before the next change.
+    """
 
-    parts = WordCache(encode_parts)
+    def __init__(self, tokenizer: Tokenizer, kept: int = WORDS_KEPT):
+        settings = json.loads(tokenizer.to_str())
+        self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self._tokenizer = tokenizer
+        self._pattern = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._added = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()]
+        self._last = np.zeros(tokenizer.get_vocab_size(), bool)  # ids that end a word
+        if suffix := settings["model"].get("end_of_word_suffix"):
+            self._last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self._kept = kept
+        self._young: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+
+    def _alone(self, words: list[str]) -> Iterator[bytes]:
+        return (array(_CODES[self.width], e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False))
+
+    def _joined(self, parts: list[str]) -> Iterator[bytes]:
+        """Ids of parts that the pattern leaves whole: encoded as one text, and cut where a word ends."""
+        for at in range(0, len(parts), 1024):
+            some = parts[at : at + 1024]
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, f"<u{self.width}")
+            ends = (np.flatnonzero(self._last[ids]) + 1) * self.width
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                yield from (data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))
+            else:
+                yield from self._alone(some)
+
+    def _learn(self, words: set[str]) -> None:
+        """Have the ids of all `words` in the younger generation."""
+        missing = words.difference(self._young)
+        if len(self._young) + len(missing) > self._kept // 2:
+            self._young, self._old, missing = {}, self._young, words
+        young, old = self._young, self._old
+        young.update((word, old[word]) for word in missing.intersection(old))
+        split, whole = {}, []
+        new = missing.difference(old)
+        every = " ".join(new).lower()
+        added = [content for content in self._added if content in every]  # mostly none
+        for word in new:
+            lower = word.lower()
+            if max(word, default="") < _LATIN_END and not (added and any(content in lower for content in added)):
+                split[word] = self._pattern.findall(lower)
+            else:
+                whole.append(word)
+        young.update(zip(whole, self._alone(whole)))
+        parts = set().union(*split.values()).difference(young)
+        young.update((part, old[part]) for part in parts.intersection(old))
+        parts = list(parts.difference(old))
+        young.update(zip(parts, self._joined(parts)))
+        young.update([(word, b"".join(map(young.__getitem__, found))) for word, found in split.items()])
+
+    def encode(self, texts: Iterable[list[str]]) -> list[bytes]:
+        """The ids of each text, given as its words, packed as little-endian integers of `width` bytes."""
+        texts = list(texts)
+        self._learn(set().union(*texts))
+        ids = self._young
+        return [b"".join(map(ids.__getitem__, words)) for words in texts]
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        return parts.encode(pattern.findall(word.lower()) if max(word, default="") < _LATIN_END and not added.search(word) else [word] for word in words)
 
-    return WordCache(encode_words), width
+@lru_cache(maxsize=2)
+def _tokenizer(file: str) -> tuple[WordEncoder, int]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+    encoder = WordEncoder(Tokenizer.from_file(file))
+    return encoder, encoder.width
 
 
 def _words(texts: list[str | None]) -> Iterator[list[str]]:
