@@ -163,3 +163,16 @@ def dim_recruitment_stage(spark: SparkSession, stage_events: DataFrame) -> DataF
     return stages.join(F.broadcast(counts.join(F.broadcast(stages.select("_lc")), "_lc", "left_semi")), "_lc", "left").select(
         "stage_name", "stage_order", F.coalesce("event_rows", F.lit(0)).cast("bigint").alias("event_rows")
     )
+
+
+def dim_date(dates: DataFrame) -> DataFrame:
+    """One row per day of all calendar years that ``dates`` (its first column) touches; the fiscal year is the calendar's."""
+    day = F.col(dates.columns[0])
+    years = dates.agg(F.trunc(F.min(day), "year").alias("first"), F.last_day(F.add_months(F.trunc(F.max(day), "year"), 11)).alias("last"))
+    date = F.col("date")
+    year, quarter, month = F.year(date), F.quarter(date), F.month(date)
+    return years.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("date")).select(
+        (year * 10000 + month * 100 + F.dayofmonth(date)).alias("date_key"), "date", year.alias("year"), quarter.alias("quarter"), month.alias("month"),
+        F.date_format(date, "MMMM").alias("month_name"), F.weekofyear(date).alias("week_of_year"),
+        year.alias("fiscal_year"), quarter.alias("fiscal_quarter"), month.alias("fiscal_month"),
+    )

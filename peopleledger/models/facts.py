@@ -173,7 +173,7 @@ SNAPSHOT_START = "2023-01-31"
 SNAPSHOT_END = "2026-06-30"
 
 
-def fact_employee_snapshot(history: DataFrame, first_month_end=SNAPSHOT_START, last_month_end=SNAPSHOT_END) -> DataFrame:
+def fact_employee_snapshot(history: DataFrame, first_month_end=SNAPSHOT_START, last_month_end=SNAPSHOT_END, extra_columns=()) -> DataFrame:
     """Month-end snapshot rows from the employee history.
 
     Each version is expanded to the month ends inside its validity interval
@@ -198,4 +198,5 @@ def fact_employee_snapshot(history: DataFrame, first_month_end=SNAPSHOT_START, l
         (c("termination_date").isNull() | (d < c("termination_date"))).alias("is_active"),
         F.coalesce(same_month(c("hire_date")), F.lit(False)).alias("is_new_hire"),
         F.coalesce(same_month(c("termination_date")), F.lit(False)).alias("is_exit"),
+        *extra_columns,
     )

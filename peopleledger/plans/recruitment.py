@@ -9,6 +9,8 @@ from .. import REPORT_DATE
 from ..models import dimensions as dims
 from ..models.marts import mart_recruitment
 from ..models.warehouse import Warehouse
+from ..operators.dedup import desc_last, latest_per_key
+from ..operators.slicers import measures_by_slicer
 from ..reports import recruitment as rr
 
 
@@ -86,3 +88,21 @@ def open_requisition_aging(spark: SparkSession, root: str, as_of=REPORT_DATE) ->
 
 def longest_open_requisitions(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
     return rr.longest_open_requisitions(Warehouse(spark, root).stg_requisitions, as_of)
+
+
+def recruitment_measures_by_slicer(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
+    """Monthly stage entries and diverse hires for every choice of department, requisition status and hiring manager."""
+    w = Warehouse(spark, root, as_of)
+    position = latest_per_key(w.dim_position, ["requisition_id"], [desc_last("position_id")])
+    position = position.select("requisition_id", "department", "status", "hiring_manager_id")
+    # Stages are counted per month and requisition before the join, so a popular requisition is no hot key.
+    stages = w.fact_recruitment_stages.join(w.dim_candidate.select("candidate_id", "is_diverse_candidate"), "candidate_id", "left")
+    names = {"applications": "Applied", "interviews": "Interview", "offers": "Offer", "hires": "Hired"}
+    counts = [F.count_if(F.col("stage_name") == stage).alias(name) for name, stage in names.items()]
+    diverse = F.count_if((F.col("stage_name") == "Hired") & F.col("is_diverse_candidate")).alias("diverse_hires")
+    monthly = stages.groupBy(F.trunc("stage_entry_date", "month").alias("month"), "requisition_id").agg(*counts, diverse)
+    found = measures_by_slicer(
+        monthly.join(position, "requisition_id", "left"), "month", ["department", "status", "hiring_manager_id"],
+        [F.sum(name).alias(name) for name in [*names, "diverse_hires"]],
+    )
+    return found.withColumn("diverse_hire_rate", F.when(F.col("hires") > 0, F.col("diverse_hires") / F.col("hires")))

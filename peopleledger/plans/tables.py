@@ -10,6 +10,8 @@ from ..models import dimensions as dims
 from ..models import facts
 from ..models.warehouse import Warehouse
 from ..functions.text import trim_spaces
+from ..sources.storage import read_back, write_table
+from ..workspace import new_run_dir
 
 
 def stg_employees(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +93,19 @@ def timesheet_employee_version(spark: SparkSession, root: str) -> DataFrame:
         c("employee_id").alias("_hid"), c("scd_start_date").alias("version_start"), "scd_end_date", "department", "job_title")
     cond = (ts["_emp"] == hist["_hid"]) & (hist["version_start"] <= ts["week_start_date"]) & (ts["week_start_date"] < hist["scd_end_date"])
     return ts.join(hist, cond, "left").select("timesheet_id", "employee_id", "week_start_date", "version_start", "department", "job_title")
+
+
+def dim_date(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
+    """Write and return the calendar over all dates of the facts; each fact is reduced to its first and last date before they meet."""
+    w = Warehouse(spark, root, as_of)
+    sheets = w.stg_timesheets.select("week_start_date", F.date_add("week_start_date", 4).alias("week_end_date"))  # hours are spread from Monday to Friday
+    dates = None
+    for df, column in (
+        (w.fact_invoice_collections, "invoice_date"), (w.fact_payment_collection, "payment_date"), (sheets, "week_start_date"),
+        (sheets, "week_end_date"), (w.fact_recruitment_stages, "stage_entry_date"),
+    ):
+        span = df.agg(F.array(F.min(column), F.max(column)).alias("ends")).select(F.explode("ends").alias("date"))
+        dates = span if dates is None else dates.union(span)
+    path = f"{new_run_dir(spark, 'dim_date')}/dim_date"
+    write_table(dims.dim_date(dates), path)
+    return read_back(spark, path)

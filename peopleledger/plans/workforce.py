@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import REPORT_DATE
+from ..models import dimensions, facts
 from ..models.warehouse import Warehouse
+from ..operators.hierarchy import rollup_hierarchy
+from ..operators.slicers import measures_by_slicer
 from ..reports import workforce as rw
+from ..workspace import new_run_dir
 
 SNAPSHOT_DATE = "2026-06-30"
 
@@ -77,3 +81,29 @@ REPRESENTATION_TARGETS = {"female_share": 0.50, "minority_share": 0.40, "diverse
 
 def representation_target_gap(spark: SparkSession, root: str, targets=REPRESENTATION_TARGETS) -> DataFrame:
     return rw.representation_target_gap(representation_by_department(spark, root), targets)
+
+
+def workforce_measures_by_slicer(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end headcount, hires, exits and payroll for every choice of department, employment type and location."""
+    history = dimensions.dim_employee_history(Warehouse(spark, root).raw("raw_employees"), with_extras=True)
+    snapshot = facts.fact_employee_snapshot(history, extra_columns=["location"])
+    payroll = F.coalesce(F.sum(F.when(F.col("is_active"), F.col("salary"))), F.lit(0)).cast("decimal(24,2)")
+    measures = [
+        F.count_if("is_active").alias("headcount"), F.count_if("is_new_hire").alias("new_hires"), F.count_if("is_exit").alias("exits"),
+        payroll.alias("total_payroll"),
+    ]
+    return measures_by_slicer(snapshot, "snapshot_date", ["department", "employment_type", "location"], measures)
+
+
+def org_chart_rollup(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
+    """Level, direct and total reports and the payroll beneath every current member of staff."""
+    staff = Warehouse(spark, root).stg_employees.where(F.col("termination_date").isNull() | (F.col("termination_date") > F.lit(as_of).cast("date")))
+    known = staff.select(F.col("employee_id").alias("manager_id"), F.col("manager_id").isNotNull().alias("_known"))
+    lines = staff.select("employee_id", "manager_id", "salary").join(known, "manager_id", "left")
+    lines = lines.select(F.col("employee_id").alias("id"), F.when(F.col("_known").isNotNull(), F.col("manager_id")).alias("above"), F.lit(1).alias("people"), "salary")
+    found = rollup_hierarchy(lines, ["people", "salary"], new_run_dir(spark, "org_chart"))
+    direct = found.where("above <> id").groupBy(F.col("above").alias("id")).agg(F.count("*").alias("direct_reports"))
+    return found.join(direct, "id", "left").select(
+        F.col("id").alias("employee_id"), F.col("above").alias("manager_id"), "level", F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"),
+        F.col("below_people").cast("bigint").alias("total_reports"), F.col("below_salary").cast("decimal(24,2)").alias("line_payroll"),
+    )
