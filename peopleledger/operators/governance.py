@@ -126,15 +126,13 @@ def visible_rows_per_user(rows: DataFrame, access: DataFrame) -> DataFrame:
 
 def sensitive_queries(history: DataFrame, as_of, days: int = 90, patterns: Iterable[str] = SENSITIVE_PATTERNS) -> DataFrame:
     """Queries since as_of - ``days`` whose upper-cased text matches a sensitive LIKE pattern."""
-    import datetime as _dt
-
     c = F.col
-    since = _dt.datetime.combine(to_date_value(as_of) - _dt.timedelta(days=days), _dt.time())
+    since = F.date_sub(lit_date(as_of), days)
     text = F.upper(c("query_text"))
     hit = F.lit(False)
     for p in patterns:
         hit = hit | text.like(p)
-    return history.where((c("start_time") >= F.lit(since).cast("timestamp_ntz")) & hit).orderBy(c("start_time").desc(), c("query_id").asc())
+    return history.where((c("start_time") >= since.cast("timestamp_ntz")) & hit).orderBy(c("start_time").desc(), c("query_id").asc())
 
 
 def retention_cutoff(as_of, months: int):

@@ -46,10 +46,13 @@ def incremental_merge(target: DataFrame | None, source: DataFrame, keys: Sequenc
     """
     if target is None:
         return source
-    high = target.agg(F.max(cursor)).first()[0]
+    # As text, since a Python datetime would be read in the time zone of the machine it is on.
+    high = target.agg(F.max(cursor).cast("string")).first()[0]
     if high is None:
         return source
-    bound = F.lit(high) if lookback is None else F.lit(high) - lookback
+    bound = F.lit(high).cast(target.schema[cursor].dataType)
+    if lookback is not None:
+        bound = bound - lookback
     fresh = source.where(F.col(cursor) > bound)
     fresh = latest_per_key(fresh, list(keys), [desc_last(cursor)])
     kept = target.join(fresh.select(*keys), list(keys), "left_anti")

@@ -51,21 +51,19 @@ def read_json(spark: SparkSession, path: str, schema: StructType, multi_line: bo
 
 
 def write_json_arrays(df: DataFrame, group_col: str, order_col: str, path: str) -> None:
-    """Write the rows of each ``group_col`` value as one JSON array, one element per line.
+    """Write the rows of each ``group_col`` value as a JSON document of its own: one array, one element per line.
 
     The first line of an array opens it and its last line closes it, so an
-    array of any length is written as a stream. A file holds many arrays, one
-    after another.
+    array of any length is written as a stream.
     """
     order = Window.partitionBy(group_col).orderBy(order_col)
     rows = df.select(
-        F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("item"),
-        F.lag(F.lit(1)).over(order).isNull().alias("first"), F.lead(F.lit(1)).over(order).isNull().alias("last"))
-    line = F.concat(F.when(F.col("first"), "[").otherwise(""), "item", F.when(F.col("last"), "]").otherwise(","))
-    rows.select(line.alias("value")).write.mode("overwrite").text(path)
+        F.col(group_col).alias("document"), F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("item"),
+        F.row_number().over(order).alias("number"), F.lead(F.lit(1)).over(order).isNull().alias("last"))
+    line = F.concat(F.when(F.col("number") == 1, "[").otherwise(""), "item", F.when(F.col("last"), "]").otherwise(","))
+    rows.sortWithinPartitions("document", "number").select("document", line.alias("value")).write.mode("overwrite").partitionBy("document").text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read arrays with one element per line; each element is a row, and long files are split between tasks."""
-    item = F.regexp_replace("value", r"^\[|[,\]]$", "")
-    return spark.read.text(path).select(F.from_json(item, schema, {**JSON_OPTIONS, "mode": "FAILFAST"}).alias("row")).select("row.*")
+    """Read documents that each hold one array, however they are laid out; each element is a row."""
+    return read_json(spark, path, schema, multi_line=True).select(schema.names)

@@ -4,9 +4,13 @@ import datetime as dt
 import glob
 import json
 import os
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
+from peopleledger.operators.governance import sensitive_queries
+from peopleledger.operators.merge import incremental_merge
 from peopleledger.plans.pipeline import run_daily_load
 from peopleledger.sources.landing import read_csv, read_json_arrays, write_csv, write_json_arrays
 from peopleledger.streaming.utilization import make_batch_writer
@@ -44,17 +48,38 @@ def test_each_group_is_one_json_array_of_any_length(spark, tmp_path):
     back = read_json_arrays(spark, str(tmp_path / "arrays"), table.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     found = {}
-    for file in glob.glob(f"{tmp_path}/arrays/*.txt"):
-        with open(file, encoding="utf-8") as lines:
-            text = lines.read()
-        while text:
-            items, end = json.JSONDecoder().raw_decode(text)
-            text = text[end:].lstrip()
-            assert items[0]["g"] not in found
-            found[items[0]["g"]] = len(items)
+    for file in glob.glob(f"{tmp_path}/arrays/*/*.txt"):
+        with open(file, encoding="utf-8") as document:
+            items = json.load(document)
+        assert items[0]["g"] not in found
+        found[items[0]["g"]] = len(items)
     assert found == {"long": 6000, "one": 1, "twice": 2}
 
 
+def test_indented_json_arrays_are_read(spark, tmp_path):
+    (tmp_path / "one.json").write_text(json.dumps([{"i": 1, "t": "a"}, {"i": 2, "t": None}], indent=4))
+    schema = spark.createDataFrame([], "t string, i int").schema
+    assert sorted(map(tuple, read_json_arrays(spark, f"file://{tmp_path}", schema).collect()), key=str) == [("a", 1), (None, 2)]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_cursors_and_audits_ignore_the_clock_of_the_machine(spark, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        def at(*hours):
+            return spark.createDataFrame([(i, f"2026-04-02 {hour}") for i, hour in enumerate(hours)], "id int, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
+
+        merged = incremental_merge(at("12:00:00.000001"), at("12:00:00", "12:00:00.000002", "11:00:00"), ["id"], "t")
+        assert sorted((r.id, r.s) for r in merged.select("id", F.col("t").cast("string").alias("s")).collect()) == [(0, "2026-04-02 12:00:00.000001"), (1, "2026-04-02 12:00:00.000002")]
+        history = at("00:00:00", "00:30:00").union(at("00:00:00").withColumn("t", F.expr("timestamp_ntz '2026-04-01 23:59:59'")))
+        history = history.select(F.col("id").alias("query_id"), F.lit("select ssn from t").alias("query_text"), F.col("t").alias("start_time"))
+        assert sensitive_queries(history, "2026-07-01", 90, ["%SSN%"]).count() == 2
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_failed_gate_leaves_nothing_written(spark, odd_root):
     folder = f"{checkpoint_root(spark).removeprefix('file:')}/daily_refresh"
     before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
