@@ -98,8 +98,8 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
     path = np.zeros(len(scores), np.int64)
     if not steps:
         return path
-    came = np.zeros(scores.shape, np.int8)
-    labels = np.arange(scores.shape[1], dtype=np.int8)
+    labels = np.arange(scores.shape[1], dtype=np.int8 if scores.shape[1] < 128 else np.int32)
+    came = np.zeros(scores.shape, labels.dtype)
     value = scores[starts[: live[0]]].copy()
     for step in range(1, steps):
         now = value[: live[step]]

@@ -40,11 +40,19 @@ _SPELLED = re.compile(rf"(?<![A-Za-z]){_DIGIT}(?:[ ,.-]{{1,2}}(?:{_DIGIT}|[0-9]+
 _NAME, _PART = r"[A-Za-z0-9_%+-]+", r"[A-Za-z0-9-]+"
 _AT_SIGN, _DOT_SIGN = r"\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*", r"\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*"
 _AT, _DOT = rf"(?:{_AT_SIGN}|\s+at\s+|@|\s+@\s+)", rf"(?:{_DOT_SIGN}|\s+dot\s+)"
-# Words alone ("at", "dot") disguise an address only if it ends in one of these.
-_ENDINGS = frozenset("com org net edu gov int info biz io co ai app dev de fr es it uk eu us ca au nl ch at be pt pl se no jp cn in br mx ru".split())
+# Words alone ("at", "dot") disguise an address only if it ends in a country's two letters or one of these.
+_ENDINGS = frozenset("com org net edu gov mil int info biz name pro app dev law tech cloud online site shop store blog art bank health news agency xyz".split())
+# Words of two letters that no country has, or that follow a dot on a page too often.
+_SHORT_WORDS = frozenset("am an as by do go he if is me my of on or so to up we".split())
+
+
+def _may_end(ending: str) -> bool:
+    return ending in _ENDINGS or (len(ending) == 2 and ending.isalpha() and ending not in _SHORT_WORDS)
+
+
 # A bare "at" is a disguise only before a disguised dot; a bracketed one also before a plain dot.
 _ADDRESS = re.compile(
-    rf"(?<![A-Za-z0-9_%+-]){_NAME}(?:(?:\.|{_DOT}){_NAME})*(?:{_AT}{_PART}(?:\.{_PART})*{_DOT}{_PART}|{_AT_SIGN}{_PART}\.{_PART})(?:(?:\.|{_DOT}){_PART})*",
+    rf"(?<![A-Za-z0-9_%+-])(?<![A-Za-z0-9_%+-]\.){_NAME}(?:(?:\.|{_DOT}){_NAME})*(?:{_AT}{_PART}(?:\.{_PART})*{_DOT}{_PART}|{_AT_SIGN}{_PART}\.{_PART})(?:(?:\.|{_DOT}){_PART})*",
     re.IGNORECASE,
 )
 _SIGNS = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.IGNORECASE)
@@ -125,7 +133,7 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     if _DISGUISE.search(tape.text):
         edits = []
         for address in _ADDRESS.finditer(tape.text):
-            if not re.search(r"[@(\[{<]", address[0]) and re.split(r"[\s.]", address[0])[-1].lower() not in _ENDINGS:
+            if not re.search(r"[@(\[{<]", address[0]) and not _may_end(re.split(r"[\s.]", address[0])[-1].lower()):
                 continue
             edits += [(m.start(), m.end(), "@" if m["at"] else ".") for m in _SIGNS.finditer(tape.text, *address.span())]
         tape.rewrite(edits)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -63,7 +64,7 @@ def test_plain_identifiers_follow_their_patterns():
     assert found == {"email": "a.b@c.de", "ip": "10.0.0.25", "card": "4111 1111 1111 1111", "phone": "+44 (20) 7946-0958"}
 
 
-@pytest.mark.parametrize("hidden", ["jane (at) example (dot) org", "jane at example dot org", "jаne@exаmple.org", "+４４２０７９４６０９５８", "192[.]168[.]1[.]10", "192 dot 168 dot 1 dot 10"])
+@pytest.mark.parametrize("hidden", ["jane (at) example (dot) org", "jane at example dot org", "jane at firm dot law", "jane at uni dot ac dot nz", "jаne@exаmple.org", "+４４２０７９４６０９５８", "192[.]168[.]1[.]10", "192 dot 168 dot 1 dot 10"])
 def test_disguised_identifiers_map_to_the_source(hidden):  # made-up addresses
     _, spans = private_data.private_spans(f"ask {hidden} now")
     assert [(start, end) for _, start, end in spans] == [(4, 4 + len(hidden))]
@@ -84,6 +85,19 @@ def test_ordinary_prose_has_no_disguised_identifiers(spark):
     assert sorted(masked.collect(), key=lambda r: r.spans) == [("to [email]", 1), (None, 2)]
 
 
+def test_addresses_in_long_texts_take_little_time():
+    text = "a." * 100_000 + " dot jane at example dot org"
+    begun = time.monotonic()
+    assert ("email", len(text) - 23, len(text)) in private_data.private_spans(text)[1]
+    assert time.monotonic() - begun < 20
+
+
+def test_more_languages_than_a_byte_holds():
+    scores = np.zeros((6, 300), np.float32)
+    scores[:3, 250] = scores[3:, 150] = 9
+    assert language_id.best_path(scores, np.array([3, 3]), 1.0).tolist() == [250] * 3 + [150] * 3
+
+
 def test_languages_and_spans_of_mixed_text(spark):
     english, german = "the cat and the dog were in the house with them ", "der hund und die katze waren mit ihnen im haus "
     rows = [(i, (english, german)[i % 2] * 3, "en" if i % 2 == 0 else "de") for i in range(20)]
