@@ -31,7 +31,8 @@ from peopleledger.llm.shingles import mix
 from peopleledger.sources.storage import write_table
 
 SHARD_TOKENS = 1 << 20
-WORDS_KEPT = 500_000  # words and parts of words whose ids one Python worker remembers
+WORDS_KEPT = 400_000  # words and parts of words whose ids one Python worker remembers
+BLOCK_BYTES = 1 << 20  # text encoded at once; larger blocks take a fifth less time, and twice the memory
 _LATIN_END = "\u0250"
 _CODES = {2: "H", 4: "I"}  # array types by width
 
@@ -139,7 +140,7 @@ def with_token_counts(df: DataFrame, tokenizer_file: str, text_col: str = "text"
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, width = _tokenizer(tokenizer_file)
         for batch in batches:
-            for block in text_blocks(batch, text_col):
+            for block in text_blocks(batch, text_col, BLOCK_BYTES):
                 ids = cache.encode(_words(block.column(text_col).to_pylist()))
                 yield block.append_column(out_col, pa.array([len(x) // width for x in ids], pa.int64()))
 
@@ -185,7 +186,7 @@ def write_token_store(df: DataFrame, path: str, tokenizer_file: str, end_id: int
             return pa.RecordBatch.from_pylist([_shard(part, number, width, rows)], schema=SHARD_SCHEMA)
 
         for batch in batches:
-            for block in text_blocks(batch):
+            for block in text_blocks(batch, limit=BLOCK_BYTES):
                 for key, ids in zip(block.column("key").to_pylist(), cache.encode(_words(block.column("text").to_pylist()))):
                     if rows and size + len(ids) + width > SHARD_TOKENS * width:
                         yield shard()
