@@ -95,16 +95,6 @@ def privileged_users(access: DataFrame) -> DataFrame:
     return access.where(F.col("role_name").isin(PRIVILEGED_ROLES)).select("user_name").distinct()
 
 
-def filter_rows_for_user(rows: DataFrame, access: DataFrame, user_name: str) -> DataFrame:
-    """The rows one user may see: all for privileged users, else granted departments (semi join)."""
-    c = F.col
-    mine = access.where(c("user_name") == user_name)
-    if mine.where(c("role_name").isin(PRIVILEGED_ROLES)).limit(1).count() > 0:
-        return rows
-    grants = department_grants(mine).select("department_id")
-    return rows.join(F.broadcast(grants), "department_id", "left_semi")
-
-
 def visible_rows_per_user(rows: DataFrame, access: DataFrame) -> DataFrame:
     """Rows each user may see per department_id, from per-department counts.
 
@@ -119,8 +109,8 @@ def visible_rows_per_user(rows: DataFrame, access: DataFrame) -> DataFrame:
     grants = department_grants(access).join(priv, "user_name", "left_anti")
     everyone = priv.select("user_name", F.lit(1).alias("_all"))
     all_depts = per_dept.withColumn("_all", F.lit(1))
-    priv_rows = everyone.join(F.broadcast(all_depts), "_all").select("user_name", "department_id", "visible_rows")
-    granted_rows = grants.join(F.broadcast(per_dept), "department_id").select("user_name", "department_id", "visible_rows")
+    priv_rows = everyone.join(all_depts, "_all").select("user_name", "department_id", "visible_rows")
+    granted_rows = grants.join(per_dept, "department_id").select("user_name", "department_id", "visible_rows")
     return priv_rows.unionByName(granted_rows).join(users, "user_name", "left_semi").where(c("visible_rows") > 0)
 
 

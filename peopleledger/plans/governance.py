@@ -10,6 +10,7 @@ from ..models.dimensions import dim_candidate
 from ..models.marts import mart_workforce
 from ..models.warehouse import Warehouse
 from ..operators import governance as gov
+from ..operators.access_policy import WORKFORCE_POLICY, apply_policy
 from ..operators.keys import assign_keys
 from ..functions.text import first_word_upper
 from ..sources.storage import read_back, write_table
@@ -39,6 +40,15 @@ def department_row_filter(spark: SparkSession, root: str, snapshot_date=SNAPSHOT
     return gov.visible_rows_per_user(_workforce_rows(w, snapshot_date), w.raw("dept_access"))
 
 
+def governed_snapshot_extract(spark: SparkSession, root: str, snapshot_date=SNAPSHOT_DATE) -> DataFrame:
+    """The employee snapshot as each user and role may read it: granted departments only, sensitive columns masked."""
+    w = Warehouse(spark, root)
+    private = w.latest_employee_rows.select("employee_id", "ssn", "personal_email")
+    staff = _workforce_rows(w, snapshot_date).join(private, "employee_id", "left").select(
+        "employee_id", "department_id", F.col("salary").cast("decimal(12,2)").alias("base_salary"), "ssn", "personal_email")
+    return apply_policy(staff, w.raw("dept_access"), WORKFORCE_POLICY)
+
+
 def owner_row_filter(spark: SparkSession, root: str, snapshot_date=SNAPSHOT_DATE) -> DataFrame:
     """Rows visible to department heads (their staff) and to recruiters and hiring managers (their positions)."""
     w = Warehouse(spark, root)

@@ -30,6 +30,6 @@ def stream_utilization(spark: SparkSession, root: str, arrival_batches: int = 6)
         if bounds[i + 1] is not None:
             cond = cond & (t <= bounds[i + 1])
         raw.where(cond).write.mode("append").parquet(f"{run}/landing")
-    last = run_stream(spark, f"{run}/landing", raw.schema, f"{run}/state", f"{run}/checkpoint")
-    again = run_stream(spark, f"{run}/landing", raw.schema, f"{run}/state", f"{run}/checkpoint")
-    return latest_summary(spark, f"{run}/state", max(last, again))
+    for _ in range(2):
+        run_stream(spark, f"{run}/landing", raw.schema, f"{run}/state", f"{run}/checkpoint")
+    return latest_summary(spark, f"{run}/state")

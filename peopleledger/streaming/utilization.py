@@ -2,21 +2,22 @@
 
 The newest version of each timesheet must win whatever the arrival order,
 and a rejected newest version must leave the older one standing. Spark's
-streaming dedup keeps the first row, not the newest, so the job keeps its
-state in tables instead: for each micro-batch, the filtered rows are merged
-into the best-version-per-timesheet table (a max, so replaying a batch
-changes nothing), and the weekly summary is rewritten from it. Each batch
-writes to folders named by its batch id, so a replay overwrites its own
-output and a restart resumes from the checkpointed offsets.
+streaming dedup keeps the first row, not the newest, so the job keeps the
+best version of each timesheet as keyed state (a max, so replaying a batch
+changes nothing). What a batch changes in those versions is added to the
+weekly sums, so a batch reads and writes only the parts of both tables that
+hold its timesheets and their consultants.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..models.staging import stg_timesheets
 from ..operators.dedup import latest_by_columns
+from .keyed_state import KeyedState
 
 SUMMARY_COLUMNS = ["employee_id", "week_start_date", "billable_hours", "non_billable_hours", "total_hours", "utilization_pct"]
 VERSION_ORDER = ["updated_at", "_loaded_at", "billable_hours", "non_billable_hours", "project_id",
@@ -35,37 +36,81 @@ def eligible_versions(rows: DataFrame) -> DataFrame:
 
 def weekly_utilization(best_versions: DataFrame) -> DataFrame:
     """Weekly sums per consultant from the chosen timesheet versions."""
-    c = F.col
     staged = stg_timesheets(best_versions)
     agg = staged.groupBy("employee_id", "week_start_date").agg(
         F.sum("billable_hours").cast("decimal(12,2)").alias("billable_hours"),
         F.sum("non_billable_hours").cast("decimal(12,2)").alias("non_billable_hours"),
         F.sum("total_hours").cast("decimal(12,2)").alias("total_hours"),
     )
+    return with_utilization(agg)
+
+
+def with_utilization(sums: DataFrame) -> DataFrame:
+    """Billable hours as a percentage of hours worked; NULL when nothing was worked."""
+    c = F.col
     worked = c("billable_hours") + c("non_billable_hours")
-    return agg.withColumn(
+    return sums.withColumn(
         "utilization_pct", F.when(worked != 0, F.round(c("billable_hours") * 100 / worked, 2)).cast("decimal(7,2)"))
 
 
-def make_batch_writer(spark: SparkSession, state_root: str):
-    """foreachBatch handler: merge the batch into the best-version table and rewrite the summary."""
+SUMS_SCHEMA = (
+    "employee_id string, week_start_date date, sheets bigint, billable_hours decimal(28,2), billable_known bigint, "
+    "non_billable_hours decimal(28,2), non_billable_known bigint, total_hours decimal(28,2)"
+)
+
+
+def _add_up(sums: DataFrame) -> DataFrame:
+    """One row per consultant and week from rows shaped like the stored sums."""
+    names = [field.split()[0] for field in SUMS_SCHEMA.split(", ")]
+    types = dict(field.split() for field in SUMS_SCHEMA.split(", "))
+    return sums.groupBy(*names[:2]).agg(*[F.sum(n).cast(types[n]).alias(n) for n in names[2:]])
+
+
+def _hours(versions: DataFrame, sign: int) -> DataFrame:
+    """What timesheet versions add to the weekly sums, or take from them when they are replaced."""
+
+    def hours(name: str) -> Column:
+        return (F.coalesce(F.col(name), F.lit(0)) * sign).cast("decimal(28,2)").alias(name)
+
+    def known(name: str, count: str) -> Column:
+        return (F.col(name).isNotNull().cast("bigint") * sign).alias(count)
+
+    return stg_timesheets(versions).select(
+        "employee_id", "week_start_date", F.lit(sign).cast("bigint").alias("sheets"),
+        hours("billable_hours"), known("billable_hours", "billable_known"),
+        hours("non_billable_hours"), known("non_billable_hours", "non_billable_known"), hours("total_hours"),
+    )
+
+
+def _state(spark: SparkSession, root: str, versions_schema: StructType | str = "", parts: int = 64) -> KeyedState:
+    return KeyedState(spark, root, {"versions": (versions_schema, ["timesheet_id"]), "sums": (SUMS_SCHEMA, ["employee_id"])}, parts)
+
+
+def make_batch_writer(spark: SparkSession, state_root: str, parts: int = 64):
+    """foreachBatch handler: merge the batch into the best versions and carry the changes over to the weekly sums."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Only the first batch starts without state; if later state can't be read, the stream stops.
-        prev = spark.read.parquet(f"{state_root}/versions/batch={batch_id - 1}") if batch_id > 0 else None
-        rows = eligible_versions(batch)
-        combined = rows if prev is None else prev.unionByName(rows)
-        best = latest_by_columns(combined, ["timesheet_id"], VERSION_ORDER)
-        best.write.mode("overwrite").parquet(f"{state_root}/versions/batch={batch_id}")
-        stored = spark.read.parquet(f"{state_root}/versions/batch={batch_id}")
-        weekly_utilization(stored).write.mode("overwrite").parquet(f"{state_root}/summary/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{state_root}/committed/batch={batch_id}")
+        state = _state(spark, state_root, batch.schema, parts)
+        places = state.places(batch_id - 1)  # without them the stream stops
+        rows = eligible_versions(batch).persist()
+        touched = state.touched("versions", rows)
+        before = state.read("versions", places, touched)
+        best = latest_by_columns(before.unionByName(rows), ["timesheet_id"], VERSION_ORDER)
+        moved = state.replace("versions", best, touched, places)
+        arrived = rows.select("timesheet_id").distinct()
+        new, old = (df.join(arrived, "timesheet_id", "left_semi") for df in (state.read("versions", moved), before))
+        changes = _add_up(_hours(new, 1).unionByName(_hours(old, -1))).persist()
+        weeks = state.touched("sums", changes)
+        moved |= state.replace("sums", _add_up(state.read("sums", places, weeks).unionByName(changes)), weeks, places)
+        state.finish(batch_id, places | moved)
+        changes.unpersist()
+        rows.unpersist()
 
     return handle
 
 
-def run_stream(spark: SparkSession, source_dir: str, schema, state_root: str, checkpoint: str, files_per_trigger: int = 4) -> int:
-    """Drain the landing folder with ``availableNow`` and return the last committed batch id."""
+def run_stream(spark: SparkSession, source_dir: str, schema, state_root: str, checkpoint: str, files_per_trigger: int = 4) -> None:
+    """Drain the landing folder with ``availableNow``; a later call goes on from the checkpoint."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     query = (
         stream.writeStream.foreachBatch(make_batch_writer(spark, state_root))
@@ -74,9 +119,16 @@ def run_stream(spark: SparkSession, source_dir: str, schema, state_root: str, ch
         .start()
     )
     query.awaitTermination()
-    committed = spark.read.parquet(f"{state_root}/committed")
-    return committed.agg(F.max("batch_id")).first()[0]
 
 
-def latest_summary(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(f"{state_root}/summary/batch={batch_id}").select(*SUMMARY_COLUMNS)
+def latest_summary(spark: SparkSession, state_root: str) -> DataFrame:
+    """Weekly utilization after the last finished batch."""
+    c = F.col
+    state = _state(spark, state_root)
+    sums = state.read("sums", state.places()).where("sheets > 0").select(
+        "employee_id", "week_start_date",
+        F.when(c("billable_known") > 0, c("billable_hours")).cast("decimal(12,2)").alias("billable_hours"),
+        F.when(c("non_billable_known") > 0, c("non_billable_hours")).cast("decimal(12,2)").alias("non_billable_hours"),
+        c("total_hours").cast("decimal(12,2)").alias("total_hours"),
+    )
+    return with_utilization(sums).select(*SUMMARY_COLUMNS)

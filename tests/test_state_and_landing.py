@@ -13,7 +13,7 @@ from peopleledger.operators.governance import sensitive_queries
 from peopleledger.operators.merge import incremental_merge
 from peopleledger.plans.pipeline import run_daily_load
 from peopleledger.sources.landing import read_csv, read_json_arrays, write_csv, write_json_arrays
-from peopleledger.streaming.utilization import make_batch_writer
+from peopleledger.streaming.utilization import eligible_versions, latest_summary, make_batch_writer, weekly_utilization
 from peopleledger.workspace import checkpoint_root
 
 
@@ -22,9 +22,32 @@ def test_stream_stops_when_earlier_state_is_missing(spark, odd_root, tmp_path):
     sheets = spark.read.parquet(f"{odd_root}/raw_timesheets.parquet").limit(50)
     handle(sheets, 0)
     handle(sheets, 1)
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    before = latest_summary(spark, str(tmp_path)).collect()
+    with pytest.raises(RuntimeError, match="no record of batch 4"):
         handle(sheets, 5)
-    assert not os.path.exists(f"{tmp_path}/summary/batch=5")
+    assert latest_summary(spark, str(tmp_path)).collect() == before
+
+
+def test_stream_batch_rewrites_only_its_parts(spark, odd_root, tmp_path):
+    handle = make_batch_writer(spark, str(tmp_path))
+    sheets = spark.read.parquet(f"{odd_root}/raw_timesheets.parquet")
+    handle(sheets, 0)
+    found = sorted(map(tuple, latest_summary(spark, str(tmp_path)).collect()), key=str)
+    assert found == sorted(map(tuple, weekly_utilization(sheets).collect()), key=str)
+
+    known = {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{tmp_path}/*/place=*/part=*/*.parquet")}
+    # A later version moves three sheets to a made-up consultant, and an older one must change nothing.
+    ids = [r[0] for r in eligible_versions(sheets).select("timesheet_id").distinct().orderBy("timesheet_id").limit(4).collect()]
+    row = eligible_versions(sheets).where(F.col("timesheet_id").isin(ids)).dropDuplicates(["timesheet_id"])
+    late = row.where(F.col("timesheet_id") != ids[3]).withColumns({"employee_id": F.lit("EMP-NEW"), "updated_at": F.lit("2030-01-01").cast("timestamp_ntz")})
+    early = row.where(F.col("timesheet_id") == ids[3]).withColumns({"employee_id": F.lit("EMP-OLD"), "updated_at": F.lit("1990-01-01").cast("timestamp_ntz")})
+    changed = late.unionByName(early).select(*sheets.columns)
+    expected = sorted(map(tuple, weekly_utilization(sheets.unionByName(changed)).collect()), key=str)
+    for _ in range(2):  # the second time as a replay after a stop
+        handle(changed, 1)
+        assert sorted(map(tuple, latest_summary(spark, str(tmp_path)).collect()), key=str) == expected
+    assert all(os.stat(path).st_mtime_ns == at for path, at in known.items())
+    assert len(glob.glob(f"{tmp_path}/versions/place=1/part=*")) <= 4
 
 
 def test_csv_keeps_every_value(spark, odd_root, tmp_path):
