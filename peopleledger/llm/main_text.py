@@ -67,13 +67,16 @@ class Trees:
         return total
 
 
-def _labels(page: Page) -> np.ndarray | None:
-    """1 for elements of the part marked as article and for those around it; None without such a part."""
+def _labels(page: Page, marked: bool = True) -> np.ndarray | None:
+    """1 for elements of the part marked as article and for those around it; None without such a part.
+
+    Unless pages are `marked`, all that lies outside menus, asides and other frames counts as the article.
+    """
     kept = np.zeros(len(page.nodes))
     for i, node in enumerate(page.nodes):
         inside = node.parent >= 0 and kept[node.parent] == 1
         frame = node.tag in FRAMES or not node.names.isdisjoint(FRAME_NAMES)
-        kept[i] = not frame and (inside or node.tag in ARTICLES)
+        kept[i] = not frame and (inside or node.tag in ARTICLES or not marked)
     if not kept.any():
         return None
     for i in range(len(page.nodes) - 1, 0, -1):
@@ -82,43 +85,49 @@ def _labels(page: Page) -> np.ndarray | None:
     return kept
 
 
-def _disguised(html: str, other: str, pick: random.Random) -> tuple[str, str]:
-    """The page with its marked parts under other tags, and with another page's paragraphs as comments or asides.
+def _disguised(html: str, pick: random.Random) -> tuple[str, str]:
+    """The page with its marked parts under other tags, and with some of its paragraphs again as comments or asides.
 
     Returns the page to learn from and the same page with plain marks, which
     has the same elements in the same order.
     """
     frames, contents = sorted(FRAME_NAMES), sorted(CONTENT_NAMES)
-    paragraphs = re.findall(r"<p>[^<]*", other)[: pick.randint(1, 6)]
+    paragraphs = re.findall(r"<p>[^<]*", html)
+    paragraphs = pick.sample(paragraphs, min(len(paragraphs), pick.randint(1, 6)))
     extra = "".join(f"{p}</p>" for p in paragraphs) or "<p>.</p>"
     insert = f'<aside class="{pick.choice(frames)}">{extra}</aside>'
     inside = pick.random() < 0.3
-    marked = html.replace("</article>", f"{insert}</article>" if inside else f"</article>{insert}", 1)
-    learned = marked
+    plain = html.replace("</article>", f"{insert}</article>" if inside else f"</article>{insert}", 1)
+    learned = plain
     for tag in ("article", "main", "nav", "aside", "footer", "header"):
         if pick.random() < 0.6:
             name = pick.choice(contents if tag in ARTICLES else [tag, *frames])
             learned = re.sub(f"<{tag}[^>]*>", f'<div class="{name}">', learned).replace(f"</{tag}>", "</div>")
-    return learned, marked
+    return learned, plain
 
 
 def fit_main_text(df: DataFrame, html_col: str = "html", pages: int = FIT_PAGES) -> Trees | None:
     """Fit the trees on pages that mark their article, an even sample of about `pages` by hash.
 
     Every page is also learned with its marks replaced by the class names that
-    other sites use. None if no page marks its article.
+    other sites use. If no page marks its article, the trees learn from pages
+    that mark menus, asides or other frames. None if no page does that either.
     """
-    known = df.select(F.col(html_col).alias("text")).where(F.col("text").contains("<article") | F.col("text").contains("<main"))
-    share = min(1.0, pages / max(1, known.count()))
+    texts = df.select(F.col(html_col).alias("text")).where(F.length("text") > 0)
+    known = texts.where(F.col("text").contains("<article") | F.col("text").contains("<main"))
+    count = known.count()
+    marked = count > 0
+    if not marked:
+        known, count = texts, texts.count()
+    share = min(1.0, pages / max(1, count))
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
 
     def rows(batches):
         for batch in batches:
             for block in text_blocks(batch):
-                texts = block.column("text").to_pylist()
-                for text, other in zip(texts, texts[1:] + texts[:1]):
-                    for learned, marked in ((text, text), *(_disguised(text, other, random.Random(f"{k}{text}")) for k in range(3))):
-                        labels, page = _labels(parse(marked)), parse(learned)
+                for text in block.column("text").to_pylist():
+                    for learned, plain in ((text, text), *(_disguised(text, random.Random(f"{k}{text}")) for k in range(3))):
+                        labels, page = _labels(parse(plain), marked), parse(learned)
                         if labels is not None and len(labels) == len(page.nodes):
                             found = features(page)
                             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.list_(pa.float64())), pa.array(labels)], names=["features", "label"])

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
 import numpy as np
 
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""",
-    re.DOTALL,
-)
+_MARK = re.compile(r"<(?:!--|[!?]|(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*))")
+_ATTRIBUTE_PART = re.compile(r"""[^>"']+|"[^"]*"|'[^']*'""")
+_ATTRIBUTES = re.compile(r"""(?:[^>"']++|"[^"]*"|'[^']*')*+>""")
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -53,10 +53,40 @@ class Page:
     blocks: list[tuple[int, str, int]]  # node, text, and how many of its characters are links
 
 
+class _TagEnds:
+    """Finds where tags end in time that grows with the page, whatever its quotes.
+
+    A tag ends at the first ">" outside quotes. If quotes hide every ">" up to
+    the end of the page, one of them is a stray, and the tag ends at the first
+    ">" of any kind. Tags that start where such a reading passed outside quotes
+    would fare the same, so at most three readings go to the end in vain.
+    """
+
+    def __init__(self, html: str):
+        self.html, self.last, self.vain = html, html.rfind(">"), None
+
+    def find(self, at: int) -> int:
+        """The position after the ">" of the tag whose attributes start at `at`; -1 if there is none."""
+        if at > self.last:
+            return -1
+        if not (self.vain and self.vain[at]):
+            if found := _ATTRIBUTES.match(self.html, at):
+                return found.end()
+            self.vain = self.vain or bytearray(len(self.html) + 1)
+            end = at
+            while part := _ATTRIBUTE_PART.match(self.html, end):
+                outside = 1 if self.html[end] in "\"'" else len(part[0])
+                self.vain[end : end + outside] = b"\1" * outside
+                end = part.end()
+            self.vain[end] = 1
+        return self.html.find(">", at) + 1
+
+
 def parse(html: str) -> Page:
     """Block elements and text blocks of a page, whatever its errors; the first node is the page itself."""
     page = Page([Node("html", -1, 0, frozenset())], [])
-    open_nodes, text, linked, in_link, at = [0], [], 0, False, 0
+    open_nodes, text, linked, in_link, at, seek = [0], [], 0, False, 0, 0
+    tags, open_tags = _TagEnds(html), Counter()
 
     def flush() -> None:
         nonlocal linked
@@ -73,33 +103,44 @@ def parse(html: str) -> Page:
             text.append(part)
             linked += len(part) * in_link
 
-    while token := _TOKEN.search(html, at):
-        read(token.start())
-        at = token.end()
-        tag = (token["tag"] or "").lower()
-        if tag in UNREAD and not token["close"] and not token["attrs"].endswith("/"):
-            end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+    while mark := _MARK.search(html, seek):
+        tag = (mark["tag"] or "").lower()
+        if mark[0] == "<!--":
+            seek = html.find("-->", mark.end()) + 3
+            seek = seek if seek > 2 else len(html)
+        else:
+            seek = tags.find(mark.end()) if tag else html.find(">", mark.end()) + 1 if mark.end() <= tags.last else -1
+            if seek < 0:  # no tag ends from here on, so all is text but for a comment
+                if (seek := html.find("<!--", mark.start() + 1)) < 0:
+                    break
+                continue
+        read(mark.start())
+        attributes = html[mark.end() : seek - 1]
+        at = seek
+        if tag in UNREAD and not mark["close"] and not attributes.endswith("/"):
+            end = re.compile(f"</{tag}", re.IGNORECASE).search(html, at)
+            at = seek = html.find(">", end.end()) + 1 or len(html) if end else len(html)
         elif tag == "a":
-            in_link = not token["close"]
+            in_link = not mark["close"]
         elif tag == "br":
             text.append(" ")
         elif tag in BLOCKS:
             flush()
             in_link = False
-            if token["close"]:
-                depth = next((i for i in range(len(open_nodes) - 1, 0, -1) if page.nodes[open_nodes[i]].tag == tag), 0)
-                if depth:
-                    del open_nodes[depth:]
+            if mark["close"]:
+                left = max(0, open_tags[tag] - 1)
+                while open_tags[tag] > left:
+                    open_tags[page.nodes[open_nodes.pop()].tag] -= 1
             elif tag != "html":
                 while page.nodes[open_nodes[-1]].tag in _ENDS.get(tag, {"p"}):
-                    open_nodes.pop()
-                names = frozenset(part.lower() for m in _NAMES.finditer(token["attrs"]) for part in _NAME_PART.findall(m[1] or m[2] or m[3] or ""))
+                    open_tags[page.nodes[open_nodes.pop()].tag] -= 1
+                names = frozenset(part.lower() for m in _NAMES.finditer(attributes) for part in _NAME_PART.findall(m[1] or m[2] or m[3] or ""))
                 parent = open_nodes[-1]
                 page.nodes[parent].children.append(len(page.nodes))
                 page.nodes.append(Node(tag, parent, len(open_nodes), names))
                 if tag not in EMPTY:
                     open_nodes.append(len(page.nodes) - 1)
+                    open_tags[tag] += 1
     read(len(html))
     flush()
     return page
@@ -121,16 +162,16 @@ def features(page: Page) -> np.ndarray:
         controls[i] += page.nodes[i].tag in FRAMES
         for total in (size, links, stops, blocks, controls):
             total[page.nodes[i].parent] += total[i]
+    alike = Counter((node.parent, node.tag) for node in page.nodes)
     found = np.zeros((n, FEATURES))
     for i, node in enumerate(page.nodes):
         content, frame = not node.names.isdisjoint(CONTENT_NAMES), not node.names.isdisjoint(FRAME_NAMES)
         above = found[node.parent] if node.parent >= 0 else np.zeros(FEATURES)
         siblings = page.nodes[node.parent].children if node.parent >= 0 else [i]
-        alike = sum(page.nodes[s].tag == node.tag for s in siblings[:50]) / min(50, len(siblings))
         found[i] = (
             node.tag in HEADINGS, node.tag in PARAGRAPHS, node.tag in LISTS, node.tag in TABLES, node.tag in SECTIONS, node.tag in ARTICLES, node.tag in FRAMES,
             content, frame, max(above[9], above[5], above[7]), max(above[10], above[6], above[8]),  # any such element above
             node.depth, np.log1p(size[i]), links[i] / max(1, size[i]), size[i] / max(1, size[0]), stops[i] / max(1, size[i]), size[i] / max(1, blocks[i]),
-            controls[i], len(node.children), len(siblings), (i - siblings[0]) / max(1, siblings[-1] - siblings[0]), alike, above[13], above[14],
+            controls[i], len(node.children), len(siblings), (i - siblings[0]) / max(1, siblings[-1] - siblings[0]), alike[node.parent, node.tag] / len(siblings), above[13], above[14],
         )
     return found

@@ -6,6 +6,7 @@ import re
 import time
 import zlib
 from collections import Counter
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -123,6 +124,62 @@ def test_main_text_without_its_surroundings(spark):
     assert page_tree.parse("<p>a<b>b</p><").blocks[0][1] == "ab"
 
 
+def test_pages_without_a_marked_article_lose_their_menus(spark):
+    page = "<body><nav><a href=x>Home</a><a href=y>News</a></nav><div><h1>Title</h1><p>First part, of it.<p>Second part, and the end.</div><footer>Imprint</footer></body>"
+    pages = spark.createDataFrame([(i, page.replace("First", f"First {i}")) for i in range(60)], "page_id int, html string")
+    found = dict(main_text.extract_main_text(pages, main_text.fit_main_text(pages)).collect())
+    assert found == {i: f"Title\n\nFirst {i} part, of it.\n\nSecond part, and the end." for i in range(60)}
+    bare = spark.createDataFrame([(1, "<p>Only text"), (2, None)], "page_id int, html string")
+    assert dict(main_text.extract_main_text(bare, main_text.fit_main_text(bare)).collect()) == {1: "Only text", 2: ""}
+
+
+class _ArticleReader(HTMLParser):
+    """The marked article's text by the standard library's parser, cut at block elements."""
+
+    def __init__(self):
+        super().__init__()
+        self.blocks, self.inside, self.skipped = [""], 0, 0
+
+    def handle_starttag(self, tag, attrs):
+        self.inside += tag == "article"
+        self.skipped += tag in ("aside", "script", "style", "form")
+        if tag in page_tree.BLOCKS:
+            self.blocks.append("")
+        elif tag == "br":
+            self.blocks[-1] += " "
+
+    def handle_endtag(self, tag):
+        self.inside -= tag == "article"
+        self.skipped -= tag in ("aside", "script", "style", "form")
+        if tag in page_tree.BLOCKS:
+            self.blocks.append("")
+
+    def handle_data(self, data):
+        if self.inside and not self.skipped:
+            self.blocks[-1] += data
+
+
+def test_main_text_equals_a_plain_reading_of_the_marked_article(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/pages.parquet")
+    found = dict(main_text.extract_main_text(pages, main_text.fit_main_text(pages)).collect())
+    for row in pages.select("page_id", "html").collect():
+        reader = _ArticleReader()
+        reader.feed(row.html or "")
+        reader.close()
+        assert found[row.page_id] == "\n\n".join(text for block in reader.blocks if (text := " ".join(block.split())))
+
+
+@pytest.mark.parametrize("unit", ["<a ", '<a ">" ', "<!x ", "<script>", "</script", "<p>a</div>", '<p class="', "<", "<!--"])
+def test_broken_pages_take_time_in_line_with_their_length(unit):
+    def seconds(length):
+        html = "<div>" * 1000 + unit * (length // len(unit))
+        start = time.process_time()
+        page_tree.features(page_tree.parse(html))
+        return time.process_time() - start
+
+    assert seconds(1_000_000) < 10 * seconds(250_000) + 0.5
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words), " ".join(words[:390] + ["new"]), " ".join(words[::-1]), None, " "]
