@@ -50,11 +50,9 @@ def _may_end(ending: str) -> bool:
     return ending in _ENDINGS or (len(ending) == 2 and ending.isalpha() and ending not in _SHORT_WORDS)
 
 
+_LOCAL_PART = re.compile(rf"(?<![A-Za-z0-9_%+-])(?<![A-Za-z0-9_%+-]\.){_NAME}+(?:(?P<dot>\.|{_DOT}){_NAME}+)*+", re.IGNORECASE)
 # A bare "at" is a disguise only before a disguised dot; a bracketed one also before a plain dot.
-_ADDRESS = re.compile(
-    rf"(?<![A-Za-z0-9_%+-])(?<![A-Za-z0-9_%+-]\.){_NAME}(?:(?:\.|{_DOT}){_NAME})*(?:{_AT}{_PART}(?:\.{_PART})*{_DOT}{_PART}|{_AT_SIGN}{_PART}\.{_PART})(?:(?:\.|{_DOT}){_PART})*",
-    re.IGNORECASE,
-)
+_AT_HOST = re.compile(rf"(?:{_AT}{_PART}(?:\.{_PART})*{_DOT}{_PART}|{_AT_SIGN}{_PART}\.{_PART})(?:(?:\.|{_DOT}){_PART})*", re.IGNORECASE)
 _SIGNS = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.IGNORECASE)
 _DIGIT_DOT = re.compile(rf"(?<=[0-9]){_DOT}(?=[0-9])", re.IGNORECASE)
 _DISGUISE = re.compile(r"dot|[(\[{<]\s*[.@a]", re.IGNORECASE)
@@ -122,6 +120,21 @@ class _Tape:
         self.text, self.starts, self.ends = "".join(text), starts, ends
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Names joined by dots, an "at" and a host, each plain or disguised.
+
+    Names without an "at" behind them are passed over as a whole, so long
+    chains of them are read once. Only their last "dot" may still be a name itself.
+    """
+    at = 0
+    while name := _LOCAL_PART.search(text, at):
+        if host := _AT_HOST.match(text, name.end()):
+            yield name.start(), host.end()
+            at = host.end()
+        else:
+            at = name.end() if name["dot"] in (None, ".") else name.start("dot") + 1
+
+
 def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     """Identifiers that show only after rewriting, at their place in the source."""
     tape = _Tape(text)
@@ -132,10 +145,11 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     tape.rewrite([(m.start(), m.end(), _digits(m[0])) for m in _SPELLED.finditer(tape.text)])
     if _DISGUISE.search(tape.text):
         edits = []
-        for address in _ADDRESS.finditer(tape.text):
-            if not re.search(r"[@(\[{<]", address[0]) and not _may_end(re.split(r"[\s.]", address[0])[-1].lower()):
+        for start, end in _addresses(tape.text):
+            address = tape.text[start:end]
+            if not re.search(r"[@(\[{<]", address) and not _may_end(re.split(r"[\s.]", address)[-1].lower()):
                 continue
-            edits += [(m.start(), m.end(), "@" if m["at"] else ".") for m in _SIGNS.finditer(tape.text, *address.span())]
+            edits += [(m.start(), m.end(), "@" if m["at"] else ".") for m in _SIGNS.finditer(tape.text, start, end)]
         tape.rewrite(edits)
         tape.rewrite([(m.start(), m.end(), ".") for m in _DIGIT_DOT.finditer(tape.text)])
     if tape.text is text:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import time
 import zlib
@@ -65,6 +66,36 @@ def test_plain_identifiers_follow_their_patterns():
     assert found == {"email": "a.b@c.de", "ip": "10.0.0.25", "card": "4111 1111 1111 1111", "phone": "+44 (20) 7946-0958"}
 
 
+def _spans_by_definition(text):
+    """Plain identifiers by one unguarded pattern for each kind."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    for kind, pattern in patterns.items():
+        for m in re.finditer(pattern, text):
+            digits = [int(d) for d in re.findall("[0-9]", m[0])]
+            luhn = sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
+            if {"email": True, "ip": all(int(p) <= 255 for p in m[0].split(".")) if kind == "ip" else False, "card": 13 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}[kind]:
+                yield kind, *m.span()
+
+
+def test_plain_identifiers_equal_their_definition(spark, data_root, odd_root):
+    pick, noise = random.Random(4), ["a", "b.c", "@", ".", "-", " ", "+1", "4111111111111111", "255", "0256", "(", "x@y.zz", "٣"]
+    texts = ["".join(pick.choices(noise, k=12)) for _ in range(20_000)]
+    for root in (data_root, odd_root):
+        texts += [r.text or "" for r in spark.read.parquet(f"{root}/documents.parquet").select("text").collect()]
+    for text in texts:
+        assert private_data.plain_spans(text) == list(_spans_by_definition(text))
+
+
+@pytest.mark.parametrize("unit", ["a.", "a dot ", "1 dot ", "a at ", "a@", "4111 ", "+1 (", "dot "])
+def test_long_repeats_take_time_in_line_with_their_length(unit):
+    start = time.process_time()
+    private_data.private_spans(unit * (400_000 // len(unit)) + " at (at) @ dot")
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("hidden", ["jane (at) example (dot) org", "jane at example dot org", "jane at firm dot law", "jane at uni dot ac dot nz", "jаne@exаmple.org", "+４４２０７９４６０９５８", "192[.]168[.]1[.]10", "192 dot 168 dot 1 dot 10"])
 def test_disguised_identifiers_map_to_the_source(hidden):  # made-up addresses
     _, spans = private_data.private_spans(f"ask {hidden} now")
