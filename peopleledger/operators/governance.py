@@ -6,7 +6,8 @@ can read the underlying files bypasses them).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,10 +86,14 @@ def candidate_role_views(candidates: DataFrame, roles: Iterable[str] = REPORT_RO
     )
 
 
+def is_granted() -> Column:
+    """Whether a row of the access table opens its department."""
+    return F.coalesce(F.col("access_level") != "NONE", F.lit(False))
+
+
 def department_grants(access: DataFrame) -> DataFrame:
     """(user_name, department_id) pairs a non-privileged user may see; repeated grants collapse."""
-    c = F.col
-    return access.where(c("access_level").isNotNull() & (c("access_level") != "NONE")).select("user_name", "department_id").distinct()
+    return access.where(is_granted()).select("user_name", "department_id").distinct()
 
 
 def privileged_users(access: DataFrame) -> DataFrame:
@@ -114,14 +119,16 @@ def visible_rows_per_user(rows: DataFrame, access: DataFrame) -> DataFrame:
     return priv_rows.unionByName(granted_rows).join(users, "user_name", "left_semi").where(c("visible_rows") > 0)
 
 
+def is_sensitive(query_text: Column, patterns: Iterable[str] = SENSITIVE_PATTERNS) -> Column:
+    """Whether the upper-cased text matches one of the LIKE patterns."""
+    return reduce(Column.__or__, (F.upper(query_text).like(p) for p in patterns))
+
+
 def sensitive_queries(history: DataFrame, as_of, days: int = 90, patterns: Iterable[str] = SENSITIVE_PATTERNS) -> DataFrame:
     """Queries since as_of - ``days`` whose upper-cased text matches a sensitive LIKE pattern."""
     c = F.col
     since = F.date_sub(lit_date(as_of), days)
-    text = F.upper(c("query_text"))
-    hit = F.lit(False)
-    for p in patterns:
-        hit = hit | text.like(p)
+    hit = is_sensitive(c("query_text"), patterns)
     return history.where((c("start_time") >= since.cast("timestamp_ntz")) & hit).orderBy(c("start_time").desc(), c("query_id").asc())
 
 

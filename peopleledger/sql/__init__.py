@@ -64,6 +64,9 @@ QUERIES = {
     "load_health": [],
     "sensitive_access_audit": [],
     "dim_recruitment_stage": [],
+    "query_performance_log": [],
+    "access_review": [],
+    "load_volume_check": [],
     "open_requisition_aging": ["stg_requisitions"],
     "payment_reconciliation": ["stg_invoices", "stg_payments"],
     "project_margin": ["fact_invoice_collections", "stg_timesheets"],
