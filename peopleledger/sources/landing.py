@@ -50,20 +50,30 @@ def read_json(spark: SparkSession, path: str, schema: StructType, multi_line: bo
             .option("mode", "FAILFAST").json(path))
 
 
+# Starts each document in a file of several (RFC 7464); inside a document JSON escapes it.
+DOCUMENT_START = "\x1e"
+
+
 def write_json_arrays(df: DataFrame, group_col: str, order_col: str, path: str) -> None:
     """Write the rows of each ``group_col`` value as a JSON document of its own: one array, one element per line.
 
-    The first line of an array opens it and its last line closes it, so an
-    array of any length is written as a stream.
+    A file is a sequence of such documents (RFC 7464), so the number of files
+    depends on the amount of data, not on the number of groups. The first line
+    of an array opens it and its last line closes it, so an array of any length
+    is written as a stream.
     """
     order = Window.partitionBy(group_col).orderBy(order_col)
     rows = df.select(
         F.col(group_col).alias("document"), F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("item"),
         F.row_number().over(order).alias("number"), F.lead(F.lit(1)).over(order).isNull().alias("last"))
-    line = F.concat(F.when(F.col("number") == 1, "[").otherwise(""), "item", F.when(F.col("last"), "]").otherwise(","))
-    rows.sortWithinPartitions("document", "number").select("document", line.alias("value")).write.mode("overwrite").partitionBy("document").text(path)
+    line = F.concat(F.when(F.col("number") == 1, f"{DOCUMENT_START}[").otherwise(""), "item", F.when(F.col("last"), "]").otherwise(","))
+    rows.sortWithinPartitions("document", "number").select(line.alias("value")).write.mode("overwrite").text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read documents that each hold one array, however they are laid out; each element is a row."""
-    return read_json(spark, path, schema, multi_line=True).select(schema.names)
+    """Read documents that each hold one array, however they are laid out; each element is a row.
+
+    A file may hold one plain document or a sequence as ``write_json_arrays`` makes it.
+    """
+    reader = spark.read.schema(schema).options(**JSON_OPTIONS).option("lineSep", DOCUMENT_START).option("mode", "FAILFAST")
+    return reader.json(path).select(schema.names)

@@ -71,14 +71,26 @@ def test_each_group_is_one_json_array_of_any_length(spark, tmp_path):
     back = read_json_arrays(spark, str(tmp_path / "arrays"), table.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     found = {}
-    for file in glob.glob(f"{tmp_path}/arrays/*/*.txt"):
-        with open(file, encoding="utf-8") as document:
-            items = json.load(document)
-        assert items[0]["g"] not in found
-        found[items[0]["g"]] = len(items)
+    for file in glob.glob(f"{tmp_path}/arrays/*.txt"):
+        with open(file, encoding="utf-8") as sequence:
+            start, *documents = sequence.read().split("\x1e")
+        assert start == ""
+        for items in map(json.loads, documents):
+            assert items[0]["g"] not in found
+            found[items[0]["g"]] = len(items)
     assert found == {"long": 6000, "one": 1, "twice": 2}
 
 
+def test_many_json_arrays_share_few_files(spark, tmp_path):
+    # Made-up values, one of them the character that separates documents.
+    rows = [(f"g{i % 500}", i, "\x1e[\n") for i in range(1500)] + [(None, 1, None)]
+    table = spark.createDataFrame(rows, "g string, i int, t string")
+    write_json_arrays(table, "g", "i", str(tmp_path / "arrays"))
+    assert len(glob.glob(f"{tmp_path}/arrays/**/*.txt", recursive=True)) <= 8
+    back = read_json_arrays(spark, str(tmp_path / "arrays"), table.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_indented_json_arrays_are_read(spark, tmp_path):
     (tmp_path / "one.json").write_text(json.dumps([{"i": 1, "t": "a"}, {"i": 2, "t": None}], indent=4))
     schema = spark.createDataFrame([], "t string, i int").schema
