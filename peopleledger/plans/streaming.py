@@ -13,10 +13,10 @@ from ..workspace import new_run_dir
 def stream_utilization(spark: SparkSession, root: str, arrival_batches: int = 6) -> DataFrame:
     """Replay raw timesheets as a stream in ``_loaded_at`` order and return the maintained summary.
 
-    The extract is landed as ``arrival_batches`` files cut at quantiles of
-    the load time, oldest first; the stream reads one file per trigger. The
-    stream then stops and restarts from its checkpoint, which must leave the
-    summary unchanged.
+    The extract lands in ``arrival_batches`` portions cut at quantiles of the
+    load time, oldest first. After each one the stream restarts from its
+    checkpoint, takes the portion in one trigger, and stops. A last restart
+    finds nothing new and must leave the summary unchanged.
     """
     raw = Warehouse(spark, root).raw("raw_timesheets")
     run = new_run_dir(spark, "utilization_stream")
@@ -30,6 +30,6 @@ def stream_utilization(spark: SparkSession, root: str, arrival_batches: int = 6)
         if bounds[i + 1] is not None:
             cond = cond & (t <= bounds[i + 1])
         raw.where(cond).write.mode("append").parquet(f"{run}/landing")
-    for _ in range(2):
         run_stream(spark, f"{run}/landing", raw.schema, f"{run}/state", f"{run}/checkpoint")
+    run_stream(spark, f"{run}/landing", raw.schema, f"{run}/state", f"{run}/checkpoint")
     return latest_summary(spark, f"{run}/state")

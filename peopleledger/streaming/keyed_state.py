@@ -9,7 +9,7 @@ the state as it was, and never more than two copies of a part are kept.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,18 +57,22 @@ class KeyedState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def replace(self, table: str, rows: DataFrame, parts: Sequence[int], places: dict[tuple[str, int], int]) -> dict[tuple[str, int], int]:
-        """Write ``rows`` as the new content of ``parts``, each beside its current place; returns the new places.
+    def replace(self, table: str, rows: DataFrame, parts: Sequence[int], places: dict[tuple[str, int], int],
+                merge: Callable[[DataFrame, list[str]], DataFrame]) -> dict[tuple[str, int], int]:
+        """Write what ``merge`` makes of ``rows`` as the new content of ``parts``, each beside its current place; returns the new places.
 
-        Every given part must keep at least one row.
+        ``rows`` are shuffled once, by part. ``merge`` also gets the names of two
+        columns that tell parts apart. If it groups by these and then by the
+        table's own, Spark neither shuffles nor sorts the rows again, and it must
+        return them too. Every given part must keep at least one row.
         """
         moved = {(table, part): 1 - places.get((table, part), 1) for part in parts}
         if moved:
             part = self.part_of(table)
             second = F.coalesce(part.isin([p for (_, p), place in moved.items() if place == 1]), F.lit(False))
+            dealt = rows.withColumn("part", part).withColumn("place", second.cast("int")).repartition("part")
             (
-                rows.withColumn("part", part).withColumn("place", second.cast("int"))
-                .repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                merge(dealt, ["place", "part"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("place", "part").parquet(f"{self.root}/{table}")
             )
         return moved

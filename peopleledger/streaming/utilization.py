@@ -6,23 +6,24 @@ streaming dedup keeps the first row, not the newest, so the job keeps the
 best version of each timesheet as keyed state (a max, so replaying a batch
 changes nothing). What a batch changes in those versions is added to the
 weekly sums, so a batch reads and writes only the parts of both tables that
-hold its timesheets and their consultants.
+hold its timesheets and their consultants. As that can be all parts, a trigger
+takes everything that has landed, and each row is shuffled once per table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..models.staging import stg_timesheets
-from ..operators.dedup import latest_by_columns
+from ..models.staging import stg_timesheets, total_hours
+from ..operators.dedup import desc_last
 from .keyed_state import KeyedState
 
 SUMMARY_COLUMNS = ["employee_id", "week_start_date", "billable_hours", "non_billable_hours", "total_hours", "utilization_pct"]
+# The staging rules' order up to the last column that the summary depends on.
 VERSION_ORDER = ["updated_at", "_loaded_at", "billable_hours", "non_billable_hours", "project_id",
-                 "employee_id", "client_id", "week_start_date", "overtime_hours", "pto_hours", "holiday_hours",
-                 "bill_rate", "cost_rate", "approval_status", "submitted_at"]
+                 "employee_id", "client_id", "week_start_date", "overtime_hours", "pto_hours", "holiday_hours"]
 
 
 def eligible_versions(rows: DataFrame) -> DataFrame:
@@ -59,15 +60,36 @@ SUMS_SCHEMA = (
 )
 
 
-def _add_up(sums: DataFrame) -> DataFrame:
+def _add_up(sums: DataFrame, within: list[str]) -> DataFrame:
     """One row per consultant and week from rows shaped like the stored sums."""
     names = [field.split()[0] for field in SUMS_SCHEMA.split(", ")]
     types = dict(field.split() for field in SUMS_SCHEMA.split(", "))
-    return sums.groupBy(*names[:2]).agg(*[F.sum(n).cast(types[n]).alias(n) for n in names[2:]])
+    return sums.groupBy(*within, *names[:2]).agg(*[F.sum(n).cast(types[n]).alias(n) for n in names[2:]])
 
 
-def _hours(versions: DataFrame, sign: int) -> DataFrame:
-    """What timesheet versions add to the weekly sums, or take from them when they are replaced."""
+# What the weekly sums take from a timesheet version.
+SHEET_SCHEMA = "employee_id string, week_start_date date, billable_hours decimal(28,2), non_billable_hours decimal(28,2), total_hours decimal(28,2)"
+
+
+def _sheet() -> Column:
+    hours = {"total_hours": total_hours()}
+    fields = [field.split() for field in SHEET_SCHEMA.split(", ")]
+    return F.struct(*[hours.get(name, F.col(name)).cast(kind).alias(name) for name, kind in fields])
+
+
+def _newest(rows: DataFrame, within: list[str]) -> DataFrame:
+    """The best version of each timesheet; ``arrived`` ones also tell what they replace."""
+    order = Window.partitionBy(*within, "timesheet_id").orderBy(*map(desc_last, VERSION_ORDER))
+    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumns({
+        "_pick": F.row_number().over(order),
+        "replaces": F.first(F.when(~F.col("arrived"), _sheet()), ignorenulls=True).over(everything),
+    })
+    return ranked.where("_pick = 1").drop("_pick").withColumn("replaces", F.when(F.col("arrived"), F.col("replaces")))
+
+
+def _hours(sheets: DataFrame, sign: int) -> DataFrame:
+    """What timesheets add to the weekly sums, or take from them when they are replaced."""
 
     def hours(name: str) -> Column:
         return (F.coalesce(F.col(name), F.lit(0)) * sign).cast("decimal(28,2)").alias(name)
@@ -75,7 +97,7 @@ def _hours(versions: DataFrame, sign: int) -> DataFrame:
     def known(name: str, count: str) -> Column:
         return (F.col(name).isNotNull().cast("bigint") * sign).alias(count)
 
-    return stg_timesheets(versions).select(
+    return sheets.select(
         "employee_id", "week_start_date", F.lit(sign).cast("bigint").alias("sheets"),
         hours("billable_hours"), known("billable_hours", "billable_known"),
         hours("non_billable_hours"), known("non_billable_hours", "non_billable_known"), hours("total_hours"),
@@ -90,28 +112,25 @@ def make_batch_writer(spark: SparkSession, state_root: str, parts: int = 64):
     """foreachBatch handler: merge the batch into the best versions and carry the changes over to the weekly sums."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = _state(spark, state_root, batch.schema, parts)
+        rows = eligible_versions(batch).select("timesheet_id", *VERSION_ORDER).withColumn("arrived", F.lit(True))
+        state = _state(spark, state_root, rows.withColumn("replaces", _sheet()).schema, parts)
         places = state.places(batch_id - 1)  # without them the stream stops
-        rows = eligible_versions(batch).persist()
         touched = state.touched("versions", rows)
-        before = state.read("versions", places, touched)
-        best = latest_by_columns(before.unionByName(rows), ["timesheet_id"], VERSION_ORDER)
-        moved = state.replace("versions", best, touched, places)
-        arrived = rows.select("timesheet_id").distinct()
-        new, old = (df.join(arrived, "timesheet_id", "left_semi") for df in (state.read("versions", moved), before))
-        changes = _add_up(_hours(new, 1).unionByName(_hours(old, -1))).persist()
+        before = state.read("versions", places, touched).drop("replaces").withColumn("arrived", F.lit(False))
+        moved = state.replace("versions", before.unionByName(rows), touched, places, _newest)
+        new = state.read("versions", moved).where("arrived")
+        changes = _hours(new.select(_sheet().alias("s")).select("s.*"), 1).unionByName(
+            _hours(new.where("replaces is not null").select("replaces.*"), -1))
         weeks = state.touched("sums", changes)
-        moved |= state.replace("sums", _add_up(state.read("sums", places, weeks).unionByName(changes)), weeks, places)
+        moved |= state.replace("sums", state.read("sums", places, weeks).unionByName(changes), weeks, places, _add_up)
         state.finish(batch_id, places | moved)
-        changes.unpersist()
-        rows.unpersist()
 
     return handle
 
 
-def run_stream(spark: SparkSession, source_dir: str, schema, state_root: str, checkpoint: str, files_per_trigger: int = 4) -> None:
-    """Drain the landing folder with ``availableNow``; a later call goes on from the checkpoint."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+def run_stream(spark: SparkSession, source_dir: str, schema, state_root: str, checkpoint: str) -> None:
+    """Take all that has landed in one ``availableNow`` trigger; a later call goes on from the checkpoint."""
+    stream = spark.readStream.schema(schema).parquet(source_dir)
     query = (
         stream.writeStream.foreachBatch(make_batch_writer(spark, state_root))
         .option("checkpointLocation", checkpoint)

@@ -13,7 +13,7 @@ from peopleledger.operators.governance import sensitive_queries
 from peopleledger.operators.merge import incremental_merge
 from peopleledger.plans.pipeline import run_daily_load
 from peopleledger.sources.landing import read_csv, read_json_arrays, write_csv, write_json_arrays
-from peopleledger.streaming.utilization import eligible_versions, latest_summary, make_batch_writer, weekly_utilization
+from peopleledger.streaming.utilization import eligible_versions, latest_summary, make_batch_writer, run_stream, weekly_utilization
 from peopleledger.workspace import checkpoint_root
 
 
@@ -50,6 +50,15 @@ def test_stream_batch_rewrites_only_its_parts(spark, odd_root, tmp_path):
     assert len(glob.glob(f"{tmp_path}/versions/place=1/part=*")) <= 4
 
 
+def test_stream_merges_a_backlog_once_however_many_files_it_has(spark, odd_root, tmp_path):
+    sheets = spark.read.parquet(f"{odd_root}/raw_timesheets.parquet")
+    sheets.repartition(6).write.parquet(f"{tmp_path}/landing")
+    run_stream(spark, f"{tmp_path}/landing", sheets.schema, f"{tmp_path}/state", f"{tmp_path}/checkpoint")
+    assert {r.batch_id for r in spark.read.parquet(f"{tmp_path}/state/index").select("batch_id").collect()} == {0}
+    found = sorted(map(tuple, latest_summary(spark, f"{tmp_path}/state").collect()), key=str)
+    assert found == sorted(map(tuple, weekly_utilization(sheets).collect()), key=str)
+
+
 def test_csv_keeps_every_value(spark, odd_root, tmp_path):
     # Made-up values with padding, quotes, separators and line breaks.
     rows = [("  padded\t", 1, dt.datetime(2024, 1, 2, 3, 4, 5, 678901)), ('say "hi", twice', None, None), ("two\nlines", 3, None), (None, 4, None)]
