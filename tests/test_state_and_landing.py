@@ -50,8 +50,14 @@ def test_stream_batch_rewrites_only_its_parts(spark, odd_root, tmp_path):
     assert len(glob.glob(f"{tmp_path}/versions/place=1/part=*")) <= 4
 
 
-def test_stream_merges_a_backlog_once_however_many_files_it_has(spark, odd_root, tmp_path):
-    sheets = spark.read.parquet(f"{odd_root}/raw_timesheets.parquet")
+def test_stream_merges_a_backlog_once_however_many_files_it_has(spark, tmp_path):
+    # Made-up timesheets in two versions each; every fifth row is rejected.
+    sheets = spark.range(60).selectExpr(
+        "concat('T', id % 30) timesheet_id", "concat('E', id % 4) employee_id", "'P' project_id", "'C' client_id",
+        "date_add(date '2024-01-01', cast(id % 3 * 7 as int)) week_start_date",
+        *[f"cast(id % {n} as decimal(6,2)) {name}_hours" for n, name in enumerate(["billable", "non_billable", "overtime", "pto", "holiday"], 5)],
+        "cast(90 as decimal(10,2)) bill_rate", "cast(40 as decimal(10,2)) cost_rate", "if(id % 5 = 0, 'REJECTED', 'APPROVED') approval_status",
+        *[f"timestamp_ntz '2024-02-01 00:00:00' + make_interval(0, 0, 0, cast(id as int)) {name}" for name in ("submitted_at", "updated_at", "_loaded_at")])
     sheets.repartition(6).write.parquet(f"{tmp_path}/landing")
     run_stream(spark, f"{tmp_path}/landing", sheets.schema, f"{tmp_path}/state", f"{tmp_path}/checkpoint")
     assert {r.batch_id for r in spark.read.parquet(f"{tmp_path}/state/index").select("batch_id").collect()} == {0}
