@@ -78,6 +78,27 @@ def test_week_spread_sums_to_the_week(spark):
     assert sum(r["non_billable_hours"] for r in daily) == D("-1.00")
 
 
+def test_sheets_that_overlap_add_up_by_day_and_are_shuffled_by_week(spark):
+    starts = [dt.date(2026, 1, 1), dt.date(2026, 1, 5), dt.date(2026, 1, 7), dt.date(2026, 1, 11)]  # Thursday, Monday, Wednesday, Sunday
+    sheets = spark.createDataFrame(
+        [(employee, "P1", start, D("10.03"), D("-0.01")) for employee in ("E1", None) for start in starts],
+        "employee_id string, project_id string, week_start_date date, billable_hours decimal(6,2), non_billable_hours decimal(6,2)",
+    )
+    expected = {}
+    for start in starts:
+        for i in range(5):
+            day = start + dt.timedelta(days=i)
+            bill, non = expected.get(day, (0, 0))
+            expected[day] = bill + (D("2.00") if i < 4 else D("2.03")), non + (D("-0.01") if i < 4 else D("0.03"))
+    daily = facts.daily_hours(sheets)
+    rows = daily.collect()
+    assert len(rows) == 2 * len(expected)
+    for r in rows:
+        assert (r.billable_hours, r.non_billable_hours) == expected[r.work_date] and r.total_hours == r.billable_hours + r.non_billable_hours
+    plan = daily._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Generate inline") < plan.index("HashAggregate")  # days come after the sums
+
+
 def test_recruitment_fact_exit_conversion_and_hire(spark):
     ev = spark.createDataFrame(
         [
