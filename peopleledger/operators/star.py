@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .joins import fits_broadcast
 from .keys import extend_key_map
 
 
@@ -35,7 +36,8 @@ def link(fact: DataFrame, dimension: DataFrame, key_name: str, member: str, fact
     """Add the key of the dimension row whose ``member`` equals ``fact_id``; no fact row is lost or repeated.
 
     ``member`` must be unique in the dimension, or within ``validity`` on any
-    date. Facts without a match get NULL.
+    date. Facts without a match get NULL. A small dimension is broadcast; a
+    larger one is hashed part by part, so that facts need no sorting.
     """
     c = F.col
     columns = [c(member).alias("_member"), c(key_name)]
@@ -45,6 +47,7 @@ def link(fact: DataFrame, dimension: DataFrame, key_name: str, member: str, fact
     match = fact_id == c("_member")
     if validity:
         match = match & (c("_start") <= c(validity.fact_date)) & (c(validity.fact_date) < c("_end"))
+    rows = F.broadcast(rows) if fits_broadcast(rows) else rows.hint("shuffle_hash")
     return fact.join(rows, match, "left").select(*fact.columns, key_name)
 
 
