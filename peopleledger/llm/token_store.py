@@ -13,27 +13,33 @@ import json
 import os
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from peopleledger.llm.arrow_text import text_blocks
+from peopleledger.llm.arrow_text import text_blocks, text_bytes
 from peopleledger.llm.perfect_hash import PerfectHash
 from peopleledger.llm.shingles import mix
 from peopleledger.sources.storage import write_table
 
 SHARD_TOKENS = 1 << 20
-WORDS_KEPT = 400_000  # words and parts of words whose ids one Python worker remembers
-BLOCK_BYTES = 1 << 20  # text encoded at once; larger blocks take a fifth less time, and twice the memory
-_LATIN_END = "\u0250"
+WORDS_KEPT = 600_000  # words whose ids one Python worker remembers
+BLOCK_BYTES = 8 << 20  # text encoded at once; equal words in it are looked up once
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"  # contractions, words, digits, and marks
+_LATIN_END = "\u0250"  # letters before it are each one character, and do not combine
+_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}  # how the model writes bytes that are not printable
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_LOWER[9:14] = 32  # white space is all one
 _CODES = {2: "H", 4: "I"}  # array types by width
 
 SHARD_SCHEMA = pa.schema({
@@ -50,13 +56,32 @@ SHARD_COLUMNS = (
 )
 
 
+def _word_breaks(pattern: str) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a word ends between two bytes, for each pair as a little-endian integer: by white space alone, and by `pattern` too.
+
+    Only breaks that hold in any surroundings count. An apostrophe may open a
+    contraction, and letters outside ASCII may combine with their neighbours.
+    """
+    space, letter, digit, mark = (np.zeros(256, bool) for _ in range(4))
+    space[[9, 10, 11, 12, 13, 32]] = letter[65:91] = letter[97:123] = digit[48:58] = True
+    mark[:128] = ~(space | letter | digit)[:128]
+    mark[ord("'")] = False
+    after, before = np.divmod(np.arange(1 << 16), 256)
+    spaced = ~space[before] & space[after]
+    if pattern != _PATTERN:
+        return spaced, spaced
+    plain = letter | digit | mark
+    apart = (letter[before] != letter[after]) | digit[before]
+    return spaced, spaced | (plain[before] & plain[after] & apart)
+
+
 class WordEncoder:
     """Ids of whole texts, joined from the ids of their words, which are remembered.
 
     The tokenizer must drop white space, lower-case its text and split it by a
-    pattern. Words of Latin letters are split here by that pattern, so that a
-    word is not encoded again for each mark around it; others go whole, as do
-    words that contain one of the tokenizer's added tokens.
+    pattern. Texts are cut into words, and equal words of a block found, by
+    vectorised code. Each distinct word is encoded once: plain ones by the
+    tokenizer's model alone, others by the whole tokenizer.
 
     Words are kept in two generations. When the younger is full it becomes the
     older, whose words are dropped unless they turn up again before the next change.
@@ -65,61 +90,64 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer, kept: int = WORDS_KEPT):
         settings = json.loads(tokenizer.to_str())
         self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._tokenizer = tokenizer
-        self._pattern = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self._added = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()]
-        self._last = np.zeros(tokenizer.get_vocab_size(), bool)  # ids that end a word
-        if suffix := settings["model"].get("end_of_word_suffix"):
-            self._last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spaced, self._breaks = _word_breaks(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self._kept = kept
         self._young: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
 
-    def _alone(self, words: list[str]) -> Iterator[bytes]:
-        return (array(_CODES[self.width], e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False))
-
-    def _joined(self, parts: list[str]) -> Iterator[bytes]:
-        """Ids of parts that the pattern leaves whole: encoded as one text, and cut where a word ends."""
-        for at in range(0, len(parts), 1024):
-            some = parts[at : at + 1024]
-            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, f"<u{self.width}")
-            ends = (np.flatnonzero(self._last[ids]) + 1) * self.width
-            if len(ends) == len(some):
-                data = ids.tobytes()
-                yield from (data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))
-            else:
-                yield from self._alone(some)
-
-    def _learn(self, words: set[str]) -> None:
-        """Have the ids of all `words` in the younger generation."""
-        missing = words.difference(self._young)
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, each with the white space before it, and the n + 1 places where the texts' words start."""
+        data, offsets = text_bytes(texts)
+        data = np.append(data, np.uint8(32))
+        pairs = np.ndarray(len(data) - 1, "<u2", data, strides=(1,))
+        ends = self._breaks[pairs]
+        accented = np.flatnonzero(data[:-2] == 0xC3) + 1  # the second bytes of À to ÿ
+        accented = accented[(data[accented] != 0x97) & (data[accented] != 0xB7)]  # but not of × and ÷
+        ends[accented] = self._breaks[ord("a") + 256 * data[accented + 1].astype(np.int64)]
+        # A capital may combine with what follows it in another way than its small letter.
+        lower = np.where(data[1:] < 128, _LOWER[data[:-1]], data[:-1])
+        for content in self._added:
+            for i in np.flatnonzero(pc.match_substring(texts, content, ignore_case=True).fill_null(False)).tolist():
+                span = slice(offsets[i], offsets[i + 1])
+                ends[span], lower[span] = self._spaced[pairs[span]], data[span]
+        starts = np.concatenate(([True], ends))
+        starts[offsets] = True
+        starts = np.flatnonzero(starts)
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(lower))
+        return words, np.searchsorted(starts, offsets)
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The packed ids of distinct words."""
+        found = list(map(self._young.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
         if len(self._young) + len(missing) > self._kept // 2:
-            self._young, self._old, missing = {}, self._young, words
-        young, old = self._young, self._old
-        young.update((word, old[word]) for word in missing.intersection(old))
-        split, whole = {}, []
-        new = missing.difference(old)
-        every = " ".join(new).lower()
-        added = [content for content in self._added if content in every]  # mostly none
-        for word in new:
-            lower = word.lower()
-            if max(word, default="") < _LATIN_END and not (added and any(content in lower for content in added)):
-                split[word] = self._pattern.findall(lower)
-            else:
-                whole.append(word)
-        young.update(zip(whole, self._alone(whole)))
-        parts = set().union(*split.values()).difference(young)
-        young.update((part, old[part]) for part in parts.intersection(old))
-        parts = list(parts.difference(old))
-        young.update(zip(parts, self._joined(parts)))
-        young.update([(word, b"".join(map(young.__getitem__, found))) for word, found in split.items()])
-
-    def encode(self, texts: Iterable[list[str]]) -> list[bytes]:
-        """The ids of each text, given as its words, packed as little-endian integers of `width` bytes."""
-        texts = list(texts)
-        self._learn(set().union(*texts))
-        ids = self._young
-        return [b"".join(map(ids.__getitem__, words)) for words in texts]
+            self._young, self._old = dict(compress(zip(words, found), found)), self._young
+        code, tokenize, whole = _CODES[self.width], self._model.tokenize, []
+        for i in missing:
+            word = words[i]
+            if (ids := self._old.get(word)) is None:
+                plain = word.lstrip(" ").lower()
+                if not plain.isalpha() or self._breaks is self._spaced or not (plain.isascii() or max(plain) < _LATIN_END):
+                    whole.append(i)
+                    continue
+                if not plain.isascii():
+                    plain = plain.encode().decode("latin-1").translate(_BYTE_SIGNS)
+                ids = array(code, [token.id for token in tokenize(plain)]).tobytes()
+            found[i] = self._young[word] = ids
+        for i, encoded in zip(whole, self._tokenizer.encode_batch_fast([words[i] for i in whole], add_special_tokens=False)):
+            found[i] = self._young[words[i]] = array(code, encoded.ids).tobytes()
+        return found
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, packed as little-endian integers of `width` bytes; a null text has none."""
+        words, places = self._split(texts)
+        words = words.dictionary_encode()
+        ids = pa.array(self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+        _, offsets, packed = ids.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[places] if len(ids) else np.zeros(len(places), np.int64)
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), packed])
 
 
 @lru_cache(maxsize=2)
@@ -129,10 +157,6 @@ def _tokenizer(file: str) -> tuple[WordEncoder, int]:
     return encoder, encoder.width
 
 
-def _words(texts: list[str | None]) -> Iterator[list[str]]:
-    return ((text or "").replace("\n", " ").split(" ") for text in texts)
-
-
 def with_token_counts(df: DataFrame, tokenizer_file: str, text_col: str = "text", out_col: str = "n_tokens") -> DataFrame:
     """Add the number of ids of each whole text, 0 for a null one; a column named `out_col` is replaced."""
     df = df.drop(out_col)
@@ -141,8 +165,8 @@ def with_token_counts(df: DataFrame, tokenizer_file: str, text_col: str = "text"
         cache, width = _tokenizer(tokenizer_file)
         for batch in batches:
             for block in text_blocks(batch, text_col, BLOCK_BYTES):
-                ids = cache.encode(_words(block.column(text_col).to_pylist()))
-                yield block.append_column(out_col, pa.array([len(x) // width for x in ids], pa.int64()))
+                ids = cache.encode(block.column(text_col))
+                yield block.append_column(out_col, pc.divide(pc.binary_length(ids), width))
 
     return df.mapInArrow(count, StructType([*df.schema.fields, StructField(out_col, LongType())]))
 
@@ -187,7 +211,7 @@ def write_token_store(df: DataFrame, path: str, tokenizer_file: str, end_id: int
 
         for batch in batches:
             for block in text_blocks(batch, limit=BLOCK_BYTES):
-                for key, ids in zip(block.column("key").to_pylist(), cache.encode(_words(block.column("text").to_pylist()))):
+                for key, ids in zip(block.column("key").to_pylist(), cache.encode(block.column("text")).to_pylist()):
                     if rows and size + len(ids) + width > SHARD_TOKENS * width:
                         yield shard()
                         number, rows, size = number + 1, [], 0

@@ -10,6 +10,7 @@ from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -54,6 +55,34 @@ def test_token_store_returns_every_document(spark, docs, tmp_path):
     assert list(some) == [8] and some[8].tolist() == [*tokenizer.encode(TEXTS[8], add_special_tokens=False).ids, 2]
 
 
+def test_words_joined_from_remembered_ids_equal_the_library():
+    tokenizer = Tokenizer.from_file(WORDS)
+    encoder = token_store.WordEncoder(tokenizer, kept=500)
+    # Made-up strings of characters that combine, open contractions, count as white space or as markers.
+    signs = [*"aHeK tT'.,;<>=\n\t12é×÷ÉÀß—İ漢ǅª²", "\x1c", "\x85", "\xa0", "̱", "̸", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", " the", " The"]
+    random.seed(3)
+    for _ in range(20):
+        texts = [None, "", *("".join(random.choices(signs, k=random.randrange(30))) for _ in range(200))]
+        expected = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u2").tobytes() for t in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_a_word_is_encoded_once_whatever_stands_around_it():
+    class Model:
+        def __init__(self, model):
+            self.model, self.words = model, []
+
+        def tokenize(self, word):
+            self.words.append(word)
+            return self.model.tokenize(word)
+
+    encoder = token_store.WordEncoder(Tokenizer.from_file(WORDS))
+    encoder._model = Model(encoder._model)
+    encoder.encode(pa.array(["one river, one River. one river!", "a river; a river?"]))
+    encoder.encode(pa.array(["one river: a river"]))
+    assert sorted(encoder._model.words) == ["a", "a", "one", "one", "river"]  # a text's first word has no space before it
+
+
 def test_perfect_hash_gives_each_key_a_slot_of_its_own():
     keys = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 5000)
     assert sorted(PerfectHash.build(keys).slots(keys)) == list(range(5000))
