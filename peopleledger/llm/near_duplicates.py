@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from peopleledger.llm.arrow_text import text_blocks, text_bytes
 from peopleledger.operators.components import connected_components
 from peopleledger.llm.shingles import mix, shingle_sets
+from peopleledger.operators.joins import bounded_broadcast
 from peopleledger.sources.storage import write_table
 from peopleledger.workspace import clear_run_dir, new_run_dir
 
@@ -260,14 +261,20 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     sketches = saved(_sketches(df, id_col, text_col), "sketches")
     worded = sketches.where("n_shingles > 0 and id is not null")
     classes = worded.groupBy("set_a", "set_b").agg(F.min("id").alias("id"))
-    signatures = saved(worded.join(classes, ["set_a", "set_b", "id"]).select("id", "n_shingles", "signature").dropDuplicates(["id"]), "signatures")
+    # One class for each id, so that a single shuffle of the wide rows both joins them and drops their copies.
+    chosen = classes.groupBy("id").agg(F.min(F.struct("set_a", "set_b")).alias("set")).select("id", "set.*")
+    firsts = worded.join(chosen, ["set_a", "set_b", "id"]).dropDuplicates(["set_a", "set_b", "id"])
+    signatures = saved(firsts.select("id", "n_shingles", "signature"), "signatures")
 
     width = 2 * BAND_HASHES
     band = F.posexplode(F.array(*(F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS))))
     bands = signatures.select("id", "n_shingles", band.alias("number", "band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = saved(bands.join(shared, "band"), "members")
-    sets = saved(_full_sets(df, id_col, text_col, members.select("id").distinct()), "sets")
+    # Most texts share no band with another. They are left out where they are read, not after a shuffle of them all.
+    wanted = bounded_broadcast(saved(members.select("id").distinct(), "wanted"))
+    signatures = saved(signatures.join(wanted, "id", "left_semi"), "member_signatures")
+    sets = saved(_full_sets(df, id_col, text_col, wanted), "sets")
 
     pairs = members.where("id <> least").groupBy(F.col("id").alias("b")).agg(F.min("least").alias("a")).select("a", "b")
     links = saved(_linked_in_blocks(_stars(saved(_likely_pairs(pairs, signatures), "pairs")), sets), "links_0")

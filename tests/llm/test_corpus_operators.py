@@ -49,6 +49,24 @@ def test_groups_equal_those_of_all_pairs(spark, copies, monkeypatch, block_rows)
     assert near_duplicates.group_near_duplicates(rows.where("false")).count() == 0
 
 
+def test_texts_without_partners_are_dropped_before_the_shuffle(spark, copies, monkeypatch):
+    plans, full_sets = [], near_duplicates._full_sets
+
+    def watched(*args):
+        sets = full_sets(*args)
+        plans.append(sets._jdf.queryExecution().executedPlan().toString())
+        return sets
+
+    monkeypatch.setattr(near_duplicates, "_full_sets", watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ids were too many for Spark's own guess
+    try:
+        near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(copies)), "doc_id bigint, text string"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_pairs_at_the_limit_are_hardly_ever_dropped():
     chances, dropped = np.ones(1), 0.0  # of each number of equal hashes, with independent ones
     batch = [comb(near_duplicates.BATCH, k) * 0.75**k * 0.25 ** (near_duplicates.BATCH - k) for k in range(near_duplicates.BATCH + 1)]
