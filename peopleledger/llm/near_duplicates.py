@@ -8,10 +8,10 @@ limit; what survives is verified on the full shingle sets.
 Each text first meets only the least one that it shares a band with, and
 linked classes form components. Members of different components are then
 compared in blocks: first each verifies only its most similar partners, which
-joins most of what belongs together, and then every likely pair that still
-lies across components. Each block verifies its pairs on its members' full
-sets, which it gets once. So large groups of copies never turn into all their
-pairs.
+joins most of what belongs together, and then, in bands where that left some
+out, every likely pair that still lies across components. Each block verifies
+its pairs on its members' full sets, which it gets once. So large groups of
+copies never turn into all their pairs.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -168,7 +169,8 @@ def _closest(left: np.ndarray, right: np.ndarray, equal: np.ndarray) -> np.ndarr
 def _across(members: DataFrame, signatures: DataFrame, closest: bool) -> DataFrame:
     """Likely partners of one band's members in other components: all, or the `closest` of each member.
 
-    Returns one row per block and member that has partners there or is one.
+    Returns one row per block and member that has partners there or is one,
+    and how many of the block's pairs were `left_out` as others were closer.
     """
 
     def compare(batches):
@@ -177,7 +179,8 @@ def _across(members: DataFrame, signatures: DataFrame, closest: bool) -> DataFra
             if (roots == roots[0]).all():
                 continue
             signatures = _signatures(group["signature"])
-            before = group["number"][0].as_py() * BAND_HASHES  # a pair counts in the first band it shares
+            band = group["band"][0].as_py()
+            before = band % BANDS * BAND_HASHES  # a pair counts in the first band it shares
             found = []
             for i in range(len(ids) - 1):
                 near = 100 * np.minimum(sizes[i + 1 :], sizes[i]) >= LIMIT_PERCENT * np.maximum(sizes[i + 1 :], sizes[i])
@@ -187,6 +190,7 @@ def _across(members: DataFrame, signatures: DataFrame, closest: bool) -> DataFra
                 earlier = (signatures[live, :before] == signatures[i, :before]).reshape(len(live), before // BAND_HASHES, BAND_HASHES).all(2).any(1)
                 found.append(np.stack((np.full(len(live), i), live, equal))[:, ~earlier])
             left, right, equal = np.concatenate(found, axis=1)
+            likely = len(left)
             if closest:
                 kept = _closest(left, right, equal)
                 left, right, equal = left[kept], right[kept], equal[kept]
@@ -194,18 +198,22 @@ def _across(members: DataFrame, signatures: DataFrame, closest: bool) -> DataFra
             left, right = left[order], right[order]
             involved = np.unique(np.concatenate((left, right)))
             offsets = np.append(np.searchsorted(left, involved), len(left)).astype(np.int32)
+            block, of_band, left_out = (pa.array(np.full(len(involved), value)) for value in (group["block"][0].as_py(), band, likely - len(left)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(involved), group["block"][0].as_py())), pa.array(ids[involved]), pa.array(roots[involved]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[right]))],
-                names=["block", "id", "root", "partners"],
+                [block, pa.array(ids[involved]), pa.array(roots[involved]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[right])), of_band, left_out],
+                names=["block", "id", "root", "partners", "band", "left_out"],
             )
 
     parts = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES))
-    counts = members.groupBy("band").agg(parts.alias("parts"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed = members.join(counts.where("low <> high"), "band").join(signatures.drop("n_shingles"), "id").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    same = [F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"ids_{k}") for k in (0, 1))]
+    counts = members.groupBy("band").agg(parts.alias("parts"), F.min("root").alias("low"), F.max("root").alias("high"), *same).where("low <> high")
+    # Of bands with the same members only the first one has pairs that count.
+    counts = counts.groupBy("n", "ids_0", "ids_1", "parts").agg(F.min_by("band", F.pmod("band", F.lit(BANDS))).alias("band")).select("band", "parts")
+    mixed = members.join(counts, "band").join(signatures.drop("n_shingles"), "id").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     blocks = mixed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
     block = F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))
-    blocks = blocks.select(block.alias("block"), "number", "id", "root", "n_shingles", "signature").repartition("block").sortWithinPartitions("block")
-    return blocks.mapInArrow(compare, "block bigint, id bigint, root bigint, partners array<bigint>")
+    blocks = blocks.select(block.alias("block"), "band", "id", "root", "n_shingles", "signature").repartition("block").sortWithinPartitions("block")
+    return blocks.mapInArrow(compare, "block bigint, id bigint, root bigint, partners array<bigint>, band bigint, left_out bigint")
 
 
 def _linked_in_blocks(partners: DataFrame, sets: DataFrame) -> DataFrame:
@@ -217,8 +225,11 @@ def _linked_in_blocks(partners: DataFrame, sets: DataFrame) -> DataFrame:
 
     def verify(batches):
         for group in _groups(batches, "block"):
+            with_set = group["shingles"].is_valid()
+            full = group.filter(with_set)
+            sets = {i: s.values.to_numpy().view(np.uint64) for i, s in zip(full["id"].to_pylist(), full["shingles"])}
+            group = group.filter(pc.invert(with_set))
             ids, roots = group["id"].to_pylist(), group["root"].to_pylist()
-            sets = {i: s.values.to_numpy().view(np.uint64) for i, s in zip(ids, group["shingles"])}
             root_of, above, links = dict(zip(ids, roots)), {r: r for r in roots}, []
 
             def top(node: int) -> int:
@@ -237,8 +248,10 @@ def _linked_in_blocks(partners: DataFrame, sets: DataFrame) -> DataFrame:
                             links.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    rows = partners.join(sets, "id").select("block", "id", "root", "partners", "shingles").repartition("block").sortWithinPartitions("block")
-    return rows.mapInArrow(verify, "a bigint, b bigint")
+    # The wide sets go straight to their blocks, and only those that have one.
+    placed = sets.join(bounded_broadcast(partners.select("block", "id")), "id")
+    rows = partners.select("block", "id", "root", "partners").unionByName(placed, allowMissingColumns=True)
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(verify, "a bigint, b bigint")
 
 
 def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -267,8 +280,9 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     signatures = saved(firsts.select("id", "n_shingles", "signature"), "signatures")
 
     width = 2 * BAND_HASHES
-    band = F.posexplode(F.array(*(F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS))))
-    bands = signatures.select("id", "n_shingles", band.alias("number", "band"))
+    # A band is a hash, cut to leave room for the band's number as its remainder. Counting and joining share one shuffle.
+    hashes = (F.shiftright(F.xxhash64(F.substring("signature", k * width + 1, width)), 6) * BANDS + k for k in range(BANDS))
+    bands = signatures.select("id", F.explode(F.array(*hashes)).alias("band")).repartition("band")
     shared = bands.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = saved(bands.join(shared, "band"), "members")
     # Most texts share no band with another. They are left out where they are read, not after a shuffle of them all.
@@ -277,12 +291,15 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = saved(_full_sets(df, id_col, text_col, wanted), "sets")
 
     pairs = members.where("id <> least").groupBy(F.col("id").alias("b")).agg(F.min("least").alias("a")).select("a", "b")
-    links = saved(_linked_in_blocks(_stars(saved(_likely_pairs(pairs, signatures), "pairs")), sets), "links_0")
+    stars = saved(_stars(saved(_likely_pairs(pairs, signatures), "pairs")), "partners_0")
+    links = saved(_linked_in_blocks(stars, sets), "links_0")
     roots = connected_components(links, f"{path}/components_0")
+    members = members.join(signatures.select("id", "n_shingles"), "id")
     for step, closest in enumerate((True, False), 1):
         rooted = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
         partners = saved(_across(rooted, signatures, closest), f"partners_{step}")
         links = saved(_linked_in_blocks(partners, sets), f"links_{step}").union(roots.select("node", "root"))
+        members = members.join(partners.where("left_out > 0").select("band").distinct(), "band", "left_semi")
         roots = connected_components(links, f"{path}/components_{step}")
 
     grouped = classes.join(roots.withColumnRenamed("node", "id"), "id", "left").select("set_a", "set_b", F.coalesce("root", "id").alias("component_id"))

@@ -67,6 +67,41 @@ def test_texts_without_partners_are_dropped_before_the_shuffle(spark, copies, mo
     assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
 
 
+def test_pairs_below_the_limit_are_not_verified_again_at_the_end(spark, monkeypatch):
+    rows, linked = [], near_duplicates._linked_in_blocks
+    words = [f"w{i}" for i in range(600)]
+    texts = [" ".join(words[:300]), " ".join(words[:254] + words[400:446])]  # made up; 73 % of their shingles are shared
+
+    def watched(partners, sets):
+        rows.append(partners.count())
+        return linked(partners, sets)
+
+    monkeypatch.setattr(near_duplicates, "_linked_in_blocks", watched)
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {r.component_id for r in found.collect()} == {0, 1}
+    assert rows[0] and rows[1] and not rows[2]
+
+
+def test_groups_do_not_depend_on_how_many_partners_come_first(spark, copies, monkeypatch):
+    rows = spark.createDataFrame(list(enumerate(copies)), "doc_id bigint, text string")
+    expected = sorted(near_duplicates.group_near_duplicates(rows).collect())
+    monkeypatch.setattr(near_duplicates, "PARTNERS", 1)
+    assert sorted(near_duplicates.group_near_duplicates(rows).collect()) == expected
+
+
+def test_full_sets_are_shuffled_by_block_only(spark):
+    partners = spark.createDataFrame([(1, 5, 5, [6]), (1, 6, 6, [])], "block bigint, id bigint, root bigint, partners array<bigint>")
+    sets = spark.createDataFrame([(5, [1, 2, 3, 4]), (6, [1, 2, 3, 4]), (7, [1])], "id bigint, shingles array<bigint>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the members were too many for Spark's own guess
+    try:
+        links = near_duplicates._linked_in_blocks(partners, sets)
+        assert "SortMergeJoin" not in links._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in links.collect()] == [(5, 6)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_pairs_at_the_limit_are_hardly_ever_dropped():
     chances, dropped = np.ones(1), 0.0  # of each number of equal hashes, with independent ones
     batch = [comb(near_duplicates.BATCH, k) * 0.75**k * 0.25 ** (near_duplicates.BATCH - k) for k in range(near_duplicates.BATCH + 1)]
